@@ -18,7 +18,7 @@ from behavio.functions import columns as C
 from behavio.operators.encode import apply_dictionary, constant_columns, fit_dictionary, most_frequent
 from behavio.session import input_fingerprint
 from behavio.sources.behavior_log import RAW_FIELDS, ingest_stored
-from behavio.sources.store import materialize
+from behavio.sources.store import materialize, materialize_paths
 from behavio.sources.tables import table_path
 
 # The six categorical fields replaced by codes.
@@ -65,8 +65,9 @@ def stored_dictionary(spark: SparkSession, log_path: str) -> DataFrame:
     )["dictionary"]
 
 
-def stored_clean_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Cleaned log of the log at ``log_path``; built once, reused afterwards.
+def stored_clean_log_path(spark: SparkSession, log_path: str) -> str:
+    """Folder of the stored cleaned log of the log at ``log_path``; built once,
+    reused afterwards.
 
     A copy counts only when its write committed; a copy left by a stopped
     run is ignored and a new one is built next to it.
@@ -74,11 +75,16 @@ def stored_clean_log(spark: SparkSession, log_path: str) -> DataFrame:
     typed = ingest_stored(spark, log_path)["typed"]
     dictionary = stored_dictionary(spark, log_path)
     fp = input_fingerprint(spark, log_path)
-    return materialize(
+    return materialize_paths(
         spark, "clean_log", fp, lambda: {"log": clean_log(typed, dictionary)}, ["log"]
     )["log"]
 
 
+def stored_clean_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Cleaned log of the log at ``log_path`` (see ``stored_clean_log_path``)."""
+    return spark.read.parquet(stored_clean_log_path(spark, log_path))
+
+
 def clean_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, encoded impression log of a data folder."""
     return stored_clean_log(spark, table_path(data_dir, "behavior_log"))

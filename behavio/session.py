@@ -25,6 +25,7 @@ SCALE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -109,6 +110,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    if is_local_path(path):
+        return os.path.isfile(local_path(path))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Child paths of a folder (empty when absent)."""
     if is_local_path(path):

@@ -65,13 +65,11 @@ CHECKS = {
     "forward": "flag",
 }
 
+_SPARK_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType()}
+
 TYPED_SCHEMA = T.StructType(
     [
-        T.StructField(
-            f,
-            T._parse_datatype_string(NUMERIC_TYPES[f]) if f in NUMERIC_TYPES else T.StringType(),
-            True,
-        )
+        T.StructField(f, _SPARK_TYPES[NUMERIC_TYPES[f]] if f in NUMERIC_TYPES else T.StringType(), True)
         for f in RAW_FIELDS
     ]
 )

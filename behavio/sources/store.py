@@ -28,15 +28,16 @@ def complete_attempt(spark: SparkSession, root: str, parts: list[str]) -> str |
     return None
 
 
-def materialize(
+def materialize_paths(
     spark: SparkSession,
     name: str,
     fingerprint: str,
     build: Callable[[], dict[str, DataFrame]],
     parts: list[str],
     root: str | None = None,
-) -> dict[str, DataFrame]:
-    """Load the complete stored copy of ``name`` or build and store it.
+) -> dict[str, str]:
+    """Folder of each part of the complete stored copy of ``name``, building
+    and storing it first when no complete copy exists.
 
     ``build`` returns one DataFrame per part; parts are written in the order
     given, so the last part's marker closes the attempt.
@@ -50,7 +51,20 @@ def materialize(
         for p in parts:
             frames[p].write.mode("errorifexists").parquet(f"{attempt}/{p}")
         done = attempt
-    return {p: spark.read.parquet(f"{done}/{p}") for p in parts}
+    return {p: f"{done}/{p}" for p in parts}
+
+
+def materialize(
+    spark: SparkSession,
+    name: str,
+    fingerprint: str,
+    build: Callable[[], dict[str, DataFrame]],
+    parts: list[str],
+    root: str | None = None,
+) -> dict[str, DataFrame]:
+    """Load the complete stored copy of ``name`` or build and store it."""
+    paths = materialize_paths(spark, name, fingerprint, build, parts, root)
+    return {p: spark.read.parquet(path) for p, path in paths.items()}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
