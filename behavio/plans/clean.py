@@ -18,7 +18,7 @@ from behavio.functions import columns as C
 from behavio.operators.encode import apply_dictionary, constant_columns, fit_dictionary, most_frequent
 from behavio.session import input_fingerprint
 from behavio.sources.behavior_log import RAW_FIELDS, ingest_stored
-from behavio.sources.store import materialize, materialize_paths
+from behavio.sources.store import materialize, materialize_paths, read_stored
 from behavio.sources.tables import table_path
 
 # The six categorical fields replaced by codes.
@@ -82,7 +82,7 @@ def stored_clean_log_path(spark: SparkSession, log_path: str) -> str:
 
 def stored_clean_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Cleaned log of the log at ``log_path`` (see ``stored_clean_log_path``)."""
-    return spark.read.parquet(stored_clean_log_path(spark, log_path))
+    return read_stored(spark, stored_clean_log_path(spark, log_path))
 
 
 def clean_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -766,8 +766,18 @@ def video_tag_frame(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+_FEATURES: dict[tuple[str, int], RetentionFeatures] = {}
+
+
 def features_of(spark: SparkSession, data_dir: str) -> RetentionFeatures:
-    return RetentionFeatures(clean_behavior_log(spark, data_dir))
+    """The feature tables of a folder's cleaned log, built once per
+    application: the wide per-user aggregate takes a few thousand calls
+    into the JVM to declare, which every block then shares."""
+    log = clean_behavior_log(spark, data_dir)
+    key = (spark.sparkContext.applicationId, id(log))
+    if key not in _FEATURES:
+        _FEATURES[key] = RetentionFeatures(log)
+    return _FEATURES[key]
 
 
 def user_spine(spark, data_dir):

@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 
 from behavio.session import list_dir, path_exists, work_dir
 
+# Within one application a stored copy, once found or written, stays the
+# answer for its name and fingerprint; remembering it saves the folder
+# listing and the Parquet footer job of every later read.
+_RESOLVED: dict[tuple[str, str], dict[str, str]] = {}
+_READS: dict[tuple[str, str], DataFrame] = {}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored Parquet table at ``path``, read once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _READS:
+        _READS[key] = spark.read.parquet(path)
+    return _READS[key]
+
 
 def complete_attempt(spark: SparkSession, root: str, parts: list[str]) -> str | None:
     """The first attempt folder under ``root`` whose parts all finished."""
@@ -44,6 +58,9 @@ def materialize_paths(
     """
     base = root or f"{work_dir(spark)}/store"
     folder = f"{base}/{name}/{fingerprint}"
+    key = (spark.sparkContext.applicationId, folder)
+    if key in _RESOLVED and set(parts) <= set(_RESOLVED[key]):
+        return {p: _RESOLVED[key][p] for p in parts}
     done = complete_attempt(spark, folder, parts)
     if done is None:
         attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
@@ -51,7 +68,8 @@ def materialize_paths(
         for p in parts:
             frames[p].write.mode("errorifexists").parquet(f"{attempt}/{p}")
         done = attempt
-    return {p: f"{done}/{p}" for p in parts}
+    _RESOLVED[key] = {p: f"{done}/{p}" for p in parts}
+    return dict(_RESOLVED[key])
 
 
 def materialize(
@@ -64,7 +82,7 @@ def materialize(
 ) -> dict[str, DataFrame]:
     """Load the complete stored copy of ``name`` or build and store it."""
     paths = materialize_paths(spark, name, fingerprint, build, parts, root)
-    return {p: spark.read.parquet(path) for p, path in paths.items()}
+    return {p: read_stored(spark, path) for p, path in paths.items()}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
