@@ -329,11 +329,13 @@ def gap_table(log: DataFrame) -> DataFrame:
 def creator_popularity_table(log: DataFrame) -> DataFrame:
     """Per non-null creator: distinct videos, distinct viewers, rows, hot flag."""
     named = log.filter(F.col("creator").isNotNull())
+    # Distinct counts as two-level aggregates (partial counts shuffle, not
+    # rows); a null vid or uid is no video or viewer.
     by_video = named.groupBy("creator", "vid").agg(F.count(F.lit(1)).alias("_n")).groupBy("creator").agg(
-        F.count(F.lit(1)).alias("video_count"), F.sum("_n").cast("long").alias("play_count")
+        F.count("vid").alias("video_count"), F.sum("_n").cast("long").alias("play_count")
     )
     viewers = named.select("creator", "uid").distinct().groupBy("creator").agg(
-        F.count(F.lit(1)).alias("viewer_count")
+        F.count("uid").alias("viewer_count")
     )
     items = by_video.join(viewers, "creator").select("creator", "video_count", "viewer_count", "play_count")
     return above_mean_flag(items, ["video_count", "viewer_count", "play_count"])

@@ -44,12 +44,13 @@ NUMERIC_TYPES = {
 
 FLAG_FIELDS = ["whether_to_keep", "show", "click", "comment", "like", "forward"]
 
-# Validation patterns (full match) per checked field.
+# Validation patterns (full match) per checked field; ``\z`` rather than
+# ``$`` so a trailing line break never passes.
 PATTERNS = {
-    "flag": r"^[01-]$",
-    "digits_or_missing": r"^([0-9]+|-)$",
-    "decimal_or_missing": r"^([0-9]+(\.[0-9]+)?|NaN|-)$",
-    "epoch_millis": r"^[0-9]{13}$",
+    "flag": r"^[01-]\z",
+    "digits_or_missing": r"^([0-9]+|-)\z",
+    "decimal_or_missing": r"^([0-9]+(\.[0-9]+)?|NaN|-)\z",
+    "epoch_millis": r"^[0-9]{13}\z",
 }
 
 CHECKS = {

@@ -21,6 +21,10 @@ from behavio.session import list_dir, path_exists, work_dir
 # answer for its name and fingerprint; remembering it saves the folder
 # listing and the Parquet footer job of every later read.
 _RESOLVED: dict[tuple[str, str], dict[str, str]] = {}
+
+# Part of every stored copy's folder name: bump it when a stored table's
+# definition changes so copies made by older code are not reused.
+STORE_VERSION = "v2"
 _READS: dict[tuple[str, str], DataFrame] = {}
 
 
@@ -57,7 +61,7 @@ def materialize_paths(
     given, so the last part's marker closes the attempt.
     """
     base = root or f"{work_dir(spark)}/store"
-    folder = f"{base}/{name}/{fingerprint}"
+    folder = f"{base}/{name}/{STORE_VERSION}-{fingerprint}"
     key = (spark.sparkContext.applicationId, folder)
     if key in _RESOLVED and set(parts) <= set(_RESOLVED[key]):
         return {p: _RESOLVED[key][p] for p in parts}
