@@ -457,14 +457,17 @@ def cohort_table(stats: DataFrame, users: DataFrame) -> DataFrame:
 class RetentionFeatures:
     """Lazily built tables of one cleaned log; every block reads from here."""
 
-    def __init__(self, log: DataFrame):
+    def __init__(self, log: DataFrame, store=None):
+        """``store(name, build)`` may keep a shared table (built by ``build``)
+        and return the stored copy; without it tables stay plain plans."""
         self.log = log
         self.prepared = prepare(log)
+        self._store = store
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = self._store(name, build) if self._store else build()
         return self._cache[name]
 
     @property
@@ -778,7 +781,21 @@ def features_of(spark: SparkSession, data_dir: str) -> RetentionFeatures:
     log = clean_behavior_log(spark, data_dir)
     key = (spark.sparkContext.applicationId, id(log))
     if key not in _FEATURES:
-        _FEATURES[key] = RetentionFeatures(log)
+        from behavio.session import input_fingerprint
+        from behavio.sources.store import materialize
+        from behavio.sources.tables import table_path
+
+        fp = input_fingerprint(spark, table_path(data_dir, "behavior_log"))
+
+        def store(name: str, build) -> DataFrame:
+            # Tables several blocks read (per-user statistics, video-viewer
+            # pairs, the spine, creator and rate tables) are each far smaller
+            # than the log; storing them once means every block reads a
+            # narrow stored table instead of re-scanning and re-shuffling
+            # the log.
+            return materialize(spark, f"retention_{name}", fp, lambda: {"t": build()}, ["t"])["t"]
+
+        _FEATURES[key] = RetentionFeatures(log, store)
     return _FEATURES[key]
 
 
