@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from behavio.functions import columns as C
 from behavio.operators.encode import quantile_band, quantile_edges
 from behavio.operators.relate import above_mean_flag, bounded_broadcast, cohort_mean
-from behavio.operators.sequence import first_per_key, with_gaps
+from behavio.operators.sequence import first_per_key, spread_gaps
 from behavio.plans.clean import clean_behavior_log
 
 BEHAVIOURS = ["show", "click", "like", "comment", "forward"]
@@ -310,11 +310,9 @@ def first_event_table(prepared: DataFrame) -> DataFrame:
 
 def gap_table(log: DataFrame) -> DataFrame:
     """Gap statistics (seconds) between consecutive events and played events."""
-    gaps = with_gaps(
-        log.select("uid", "behavior_ms", "vid", "video_playback_time"),
-        "uid", "behavior_ms", [F.col("behavior_ms"), F.col("vid")], scale=1000.0,
-        played=C.played(),
-    )
+    # Range-partitioned gaps: a user with a large share of all events is
+    # spread over many tasks instead of one window partition.
+    gaps = spread_gaps(log, "uid", "behavior_ms", ["vid"], C.played(), scale=1000.0)
     return gaps.groupBy("uid").agg(
         F.max("gap").alias("gap_max"),
         F.avg("gap").alias("gap_mean"),

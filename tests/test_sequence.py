@@ -65,3 +65,30 @@ def test_with_gaps_match_brute_force(spark):
                 last_played = ms
             expected.append((kk, ms, p, gap, pg))
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_spread_gaps_equal_window_gaps_when_a_key_spans_partitions(spark):
+    import random
+
+    from behavio.operators.sequence import spread_gaps
+
+    rnd = random.Random(7)
+    rows = []
+    # Made-up events: one hot key holding most rows, a few small keys, a null
+    # key, repeated times and null flags.
+    for i in range(3000):
+        rows.append(("hot", rnd.randint(0, 500) * 1000, f"v{rnd.randint(0, 9)}", rnd.choice([0, 1, None])))
+    for k in ["a", "b", "zz"]:
+        for i in range(rnd.randint(1, 40)):
+            rows.append((k, rnd.randint(0, 50) * 1000, f"v{i}", rnd.choice([0, 1])))
+    rows.append((None, 5000, "v1", 1))
+    rows.append((None, 9000, "v2", 1))
+    df = spark.createDataFrame(rows, "k string, ms long, vid string, p int")
+    played = F.col("p") == 1
+    want = with_gaps(df, "k", "ms", [F.col("ms"), F.col("vid")], scale=1000.0, played=played)
+    want_rows = [(r["k"], float(r["ms"]), r["gap"], r["played_gap"]) for r in want.collect()]
+    for parts in (1, 7, 64):
+        got = spread_gaps(df, "k", "ms", ["vid"], played, scale=1000.0, partitions=parts)
+        assert got.columns == ["k", "ms", "gap", "played_gap"]
+        # Rows tied on (key, time, vid) are interchangeable; compare as multisets.
+        assert_same_rows([tuple(r) for r in got.collect()], want_rows)
