@@ -23,7 +23,10 @@ def spark():
     from behavio.session import build_session
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=folder)
+    # A private work folder, so no table stored by another run is reused.
+    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=folder,
+                            extra={"behavio.work.dir": folder})
+    session.conf.set("behavio.work.dir", folder)
     yield session
     session.stop()
 
