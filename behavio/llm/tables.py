@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behavio.session import work_dir
+from behavio.session import run_dir, work_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,14 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             last = now
     if held:
         yield pa.Table.from_batches(held)
+
+
+@contextmanager
+def written(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a compressed table in a new shared folder, which is removed at the end."""
+    session = df.sparkSession
+    folder = run_dir(session, "tables")
+    df.write.option("compression", "zstd").parquet(folder)
+    yield session.read.parquet(folder)
+    path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
