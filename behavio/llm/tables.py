@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from behavio.session import run_dir, work_dir
@@ -76,3 +76,24 @@ def written(df: DataFrame) -> Iterator[DataFrame]:
     yield session.read.parquet(folder)
     path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def with_latest(rows: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """Add ``latest``: the last ``value`` that is not null up to each row, in the sort order of the whole table.
+
+    Rows are sorted by range.  What holds at the start of a range comes from the
+    ranges before it, so rows that agree in all but the last sort columns may
+    fill many tasks.
+    """
+    parts = stored(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col(value).isNotNull(), F.struct(*(column.alias(f"c{i}") for i, column in enumerate(order))))
+    ends = parts.groupBy("part").agg(F.max_by(value, place).alias("end"))
+    carried = ends.select("part", F.last("end", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        parts.withColumn("latest", F.last(value, ignorenulls=True).over(so_far))
+        .join(carried, "part")
+        .withColumn("latest", F.coalesce("latest", "carried"))
+        .drop("part", "carried")
+    )

@@ -22,10 +22,10 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behavio.llm.tables import read_table, stored
+from behavio.llm.tables import read_table, stored, with_latest
 
 SITE_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
 END, AFTER_END = "\x01", "\x02"
@@ -64,13 +64,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     points = stored(stacks(rules))
     both = urls.withColumn("key", interval(F.col("host"))).unionByName(points.select(F.col("point").alias("key"), "point"), allowMissingColumns=True)
     order = [F.col("key"), F.col("point").isNull(), F.col("path"), F.col("page_id")]
-    swept = stored(both.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = swept.groupBy("part").agg(F.max("point").alias("last")).select("part", F.max("last").over(earlier).alias("carried"))
-    so_far = Window.partitionBy("part").orderBy(*order[:2]).rowsBetween(Window.unboundedPreceding, 0)
-    latest = swept.withColumn("latest", F.last("point", ignorenulls=True).over(so_far)).where("key is not null and point is null")
-    placed = latest.join(carried, "part").select("page_id", "host", "path", F.coalesce("latest", "carried").alias("point"))
+    placed = with_latest(both, order, "point").where("point is null").select("page_id", "host", "path", F.col("latest").alias("point"))
 
     fits = lambda r: F.col("path").startswith(r.path) & ((F.col("host") == r.host) | F.col("host").endswith(F.concat(F.lit("."), r.host)))
     found = placed.join(points, "point", "left").withColumn("best", F.array_max(F.filter("active", fits)))
