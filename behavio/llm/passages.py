@@ -24,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behavio.llm.tables import read_table, stored, written
+from behavio.llm.tables import read_table, sorted_groups, stored, written
 
 SHINGLE, WORDS, SIMILARITY = 5, 50, 0.8
 ORDERS, AGREE = 4, 2
@@ -66,25 +67,39 @@ def compact_windows(order: np.ndarray, least: int) -> Iterator[tuple[int, int, i
             todo.append((place + 1, end))
 
 
-def windows(docs: DataFrame, least: int) -> DataFrame:
-    """``print, doc_id, start, end``: windows in shingles, named by order and smallest shingle."""
+def named_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of a text under all orders: names (smallest shingle and order), and starts with ends."""
+    ties = scattered(np.arange(len(values), dtype=np.uint64)) >> np.uint64(48)  # keep the tree shallow where a text repeats itself
+    names, spans = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    for turn in range(ORDERS if len(values) >= least else 0):
+        order = scattered(values ^ SPREAD[0, turn]) >> np.uint64(16) << np.uint64(16)
+        found = np.array(list(compact_windows(order | ties, least)))
+        names.append((order[found[:, 1]] >> np.uint64(14) | np.uint64(turn)).astype(np.int64))
+        spans.append(found[:, [0, 2]])
+    return np.concatenate(names), np.concatenate(spans)
+
+
+def windows(texts: DataFrame, least: int) -> DataFrame:
+    """``print, doc_id``: the names of each text's windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [np.unique(named_windows(shingles(text.as_py()), least)[0]) for text in batch.column(1)]
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(names)), list(map(len, names)))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *names])), ids], ["print", "doc_id"])
+
+    return texts.mapInArrow(run, "print long, doc_id long")
+
+
+def packed(texts: DataFrame) -> DataFrame:
+    """Texts compressed, as they are about to be shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor()
         for batch in batches:
-            found: list[np.ndarray] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                values = shingles(text.as_py())
-                ties = scattered(np.arange(len(values), dtype=np.uint64)) >> np.uint64(48)  # keep the tree shallow where a text repeats itself
-                for turn in range(ORDERS if len(values) >= least else 0):
-                    order = scattered(values ^ SPREAD[0, turn]) >> np.uint64(16) << np.uint64(16)
-                    own = np.array(list(compact_windows(order | ties, least)))
-                    prints = (order[own[:, 1]] >> np.uint64(14) | np.uint64(turn)).astype(np.int64)
-                    found.append(np.stack([prints, np.full(len(own), doc_id), own[:, 0], own[:, 2]]))
-            columns = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32))],
-                                             ["print", "doc_id", "start", "end"])
-
-    return docs.mapInArrow(run, "print long, doc_id long, start int, end int")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([press.compress(t.as_py()) for t in batch.column(1)], pa.binary())], ["id", "text"])
+
+    return texts.mapInArrow(run, "id long, text binary")
 
 
 def shared_spans(own: np.ndarray, first: np.ndarray, open_places: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
@@ -118,25 +133,31 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     with written(windows(texts, least)) as found:
         firsts = found.groupBy("print").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
         met = found.join(firsts, "print").where("doc_id > first_doc_id")
-        window = F.struct(F.col("print").bitwiseAND(3).cast("int").alias("turn"), "start", "end")
-        pairs = stored(met.groupBy("doc_id", "first_doc_id").agg(F.collect_set(window).alias("windows")).where(F.size(F.array_distinct("windows.turn")) >= AGREE))
+        orders = F.bit_or(F.expr("shiftleft(1, cast(print & 3 as int))"))
+        pairs = stored(met.groupBy("doc_id", "first_doc_id").agg(orders.alias("orders")).where(F.bit_count("orders") >= AGREE).drop("orders"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, first_id, found, text, first_text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *(batch.column(i) for i in (2, 3, 4)), strict=True):
-                own = shingles(text.as_py())
-                covered = np.zeros((ORDERS, len(own)), bool)
-                for window in found.as_py():
-                    covered[window["turn"], window["start"]:window["end"]] = True
-                rows += [(doc_id, first_id, *span) for span in shared_spans(own, shingles(first_text.as_py()), covered.sum(0) >= AGREE, least)]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_doc_id", "start_word", "end_word"])
+        unpress = zstandard.ZstdDecompressor()
+        for pair in sorted_groups(batches, ["doc_id", "first_doc_id"]):
+            doc_id, first_id = pair["doc_id"][0].as_py(), pair["first_doc_id"][0].as_py()
+            texts = [(row["id"], shingles(unpress.decompress(row["text"]))) for row in pair.select(["id", "text"]).to_pylist()]
+            found = set()
+            for first in (values for i, values in texts if i == first_id):
+                known = named_windows(first, least)[0]
+                for own in (values for i, values in texts if i == doc_id):
+                    names, spans = named_windows(own, least)
+                    covered = np.zeros((ORDERS, len(own)), bool)
+                    met = np.isin(names, known)
+                    for name, (start, end) in zip(names[met].tolist(), spans[met].tolist(), strict=True):
+                        covered[name & 3, start:end] = True
+                    found.update(shared_spans(own, first, covered.sum(0) >= AGREE, least))
+            if found:
+                columns = zip(*((doc_id, first_id, *span) for span in found), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_doc_id", "start_word", "end_word"])
 
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    firsts = texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
-    both = pairs.join(texts, "doc_id").join(firsts, "first_doc_id")
-    return both.select("doc_id", "first_doc_id", "windows", "text", "first_text").mapInArrow(compared, SPAN).distinct()
+    sides = pairs.select("*", F.explode(F.array("doc_id", "first_doc_id")).alias("id")).join(packed(texts), "id")
+    return sides.repartition("doc_id", "first_doc_id").sortWithinPartitions("doc_id", "first_doc_id").mapInArrow(compared, SPAN)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
