@@ -111,9 +111,8 @@ def day_angle(tm_day: str | Column) -> Column:
 
 
 def tag_list(tag: str | Column = "tag") -> Column:
-    """Tags of a ``a$b$`` text, every empty token dropped; null when none."""
-    parts = F.array_remove(F.split(col(tag), r"\$"), "")
-    return F.when(F.size(parts) > 0, parts)
+    """Tags of a ``a$b$`` text, every empty token dropped; null for a null or empty text."""
+    return F.when(F.length(col(tag)) > 0, F.array_remove(F.split(col(tag), r"\$"), ""))
 
 
 def tag_count(tag: str | Column = "tag") -> Column:

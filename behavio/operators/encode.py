@@ -97,20 +97,9 @@ def one_hot(df: DataFrame, column: str, values: list[str], prefix: str | None =
     ]
 
 
-def distinct_values(df: DataFrame, column: str, max_values: int = 10_000) -> list[str]:
-    """Sorted distinct non-null values of a low-cardinality column.
-
-    Fails instead of pulling an unbounded list to the driver.
-    """
-    vals = (
-        df.select(F.col(column).cast("string").alias("v"))
-        .filter(F.col("v").isNotNull())
-        .distinct()
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(vals) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
+def distinct_values(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values of a column, each of which is to become a column itself."""
+    vals = df.select(F.col(column).cast("string").alias("v")).filter(F.col("v").isNotNull()).distinct().collect()
     return sorted(r["v"] for r in vals)
 
 

@@ -667,27 +667,29 @@ def video_playback_stats_frame(log: DataFrame) -> DataFrame:
     (``percentile`` with a frequency column) and the central moments.
     """
     v = F.col("video_playback_time")
-    vals = log.filter(v.isNotNull()).groupBy("vid", "video_playback_time").agg(F.count(F.lit(1)).alias("w"))
+    vals = log.groupBy("vid", "video_playback_time").agg(F.count("video_playback_time").alias("w"))
     base = vals.groupBy("vid").agg(
         F.sum("w").cast("long").alias("play_n"),
-        F.count(F.lit(1)).cast("long").alias("play_nunique"),
+        F.count(v).cast("long").alias("play_nunique"),
         F.sum(v * F.col("w")).alias("play_sum"),
         F.percentile(v, 0.5, F.col("w")).alias("play_median"),
         F.percentile(v, 0.25, F.col("w")).alias("play_q25"),
         F.min(v).alias("play_min"),
         F.max(v).alias("play_max"),
     ).withColumn("play_mean", F.col("play_sum") / F.col("play_n"))
-    moments = vals.join(base.select("vid", "play_n", "play_mean"), "vid").groupBy("vid").agg(
+    means = base.select(F.col("vid").alias("_vid"), "play_mean")
+    moments = vals.join(means, F.col("vid").eqNullSafe(F.col("_vid"))).groupBy("_vid").agg(
         F.sum(F.col("w") * F.pow(v - F.col("play_mean"), 2)).alias("m2s"),
         F.sum(F.col("w") * F.pow(v - F.col("play_mean"), 3)).alias("m3s"),
     )
-    t = base.join(moments, "vid")
+    t = base.join(moments, F.col("vid").eqNullSafe(F.col("_vid")))
     n = F.col("play_n").cast("double")
-    var = F.when(n > 1, F.col("m2s") / (n - 1))
+    spread = F.col("play_nunique") > 1  # equal values have none, whatever their rounded mean
+    var = F.when(spread, F.col("m2s") / (n - 1))
     std = F.sqrt(var)
     # Bias-corrected sample skewness: n / ((n-1)(n-2)) * sum(((x - mean) / s)^3).
     skew = F.when(
-        (n > 2) & (F.col("m2s") > 0),
+        (n > 2) & spread & (F.col("m2s") > 0),
         n / ((n - 1) * (n - 2)) * F.col("m3s") / F.pow(std, 3),
     )
     z = F.lit(0.0)
@@ -705,22 +707,6 @@ def video_playback_stats_frame(log: DataFrame) -> DataFrame:
     )
 
 
-def all_videos_playback_stats(log: DataFrame) -> DataFrame:
-    """``video_playback_stats_frame`` for every vid, zeros for videos without values."""
-    ids = log.select("vid").distinct()
-    stats = video_playback_stats_frame(log)
-    z = F.lit(0.0)
-    cols = [c for c in stats.columns if c != "vid"]
-    joined = ids.join(stats, "vid", "left")
-    return joined.select(
-        "vid",
-        *[
-            F.coalesce(F.col(c), F.lit(0).cast("long") if c in ("play_n", "play_nunique") else z).alias(c)
-            for c in cols
-        ],
-    )
-
-
 def column_summary(log: DataFrame) -> DataFrame:
     """Mean, quartiles and maximum of duration, playback and completion.
 
@@ -745,16 +731,16 @@ def column_summary(log: DataFrame) -> DataFrame:
 
 
 def tag_document_frame(log: DataFrame) -> DataFrame:
-    """Per user: all tags in viewing order with repeats, space-separated."""
-    rows = log.select(
-        "uid", "behavior_ms", "vid", "tag", C.tag_list("tag").alias("tags")
-    ).filter(F.col("tags").isNotNull())
-    per_user = rows.groupBy("uid").agg(
-        F.sort_array(F.collect_list(F.struct("behavior_ms", "vid", "tag", "tags"))).alias("_rows")
-    )
+    """Per user: all tags in viewing order with repeats, space-separated; null for users without tags."""
+    rows = log.select("uid", "behavior_ms", "vid", "tag", C.tag_list("tag").alias("tags"))
+    tagged = F.when(F.size("tags") > 0, F.struct("behavior_ms", "vid", "tag", "tags"))
+    per_user = rows.groupBy("uid").agg(F.sort_array(F.collect_list(tagged)).alias("_rows"))
     tokens = F.flatten(F.transform(F.col("_rows"), lambda r: r["tags"]))
+    any_tag = F.size("_rows") > 0
     return per_user.select(
-        "uid", F.array_join(tokens, " ").alias("tag_doc"), F.size(tokens).cast("long").alias("tag_tokens")
+        "uid",
+        F.when(any_tag, F.array_join(tokens, " ")).alias("tag_doc"),
+        F.when(any_tag, F.size(tokens).cast("long")).alias("tag_tokens"),
     )
 
 
@@ -764,6 +750,29 @@ def video_tag_frame(log: DataFrame) -> DataFrame:
     return pairs.select("vid", "tag", C.tag_count("tag").alias("tag_count"), C.tag_list("tag").alias("tag_list"))
 
 
+def video_day_frame(log: DataFrame) -> DataFrame:
+    """Per video and UTC day: events, distinct viewers and mean completion.
+
+    Rows are first summed per viewer, so a very popular video shuffles its
+    viewers once a day, not its events.
+    """
+    viewers = log.groupBy("vid", F.to_date("behavior_ts").alias("day"), "uid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(C.completion()).alias("_sum"), F.count(C.completion()).alias("_known")
+    )
+    return viewers.groupBy("vid", "day").agg(
+        F.sum("_n").alias("event_count"),
+        F.count(F.lit(1)).alias("viewer_count"),
+        (F.sum("_sum") / F.when(F.sum("_known") > 0, F.sum("_known"))).alias("completion_mean"),
+    )
+
+
+def user_day_frame(log: DataFrame) -> DataFrame:
+    """Per user and UTC day: events, and events played (an unknown playback time counts as played)."""
+    return log.groupBy("uid", F.to_date("behavior_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if(C.played()).alias("played_count")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
@@ -911,7 +920,7 @@ def event_user_context(spark, data_dir):
 
 
 def video_playback_stats(spark, data_dir):
-    return all_videos_playback_stats(clean_behavior_log(spark, data_dir))
+    return video_playback_stats_frame(clean_behavior_log(spark, data_dir))
 
 
 def log_column_summary(spark, data_dir):
@@ -940,3 +949,13 @@ def retention_feature_table(spark, data_dir):
     )["table"]
     write_csv(table, f"{run_dir(spark, 'retention_features')}/csv")
     return table
+
+
+def video_engagement_trend(spark, data_dir):
+    """How each video's popularity develops from day to day."""
+    return video_day_frame(clean_behavior_log(spark, data_dir))
+
+
+def user_day_activity(spark, data_dir):
+    """Daily activity of every user, the view behind the retention label."""
+    return user_day_frame(clean_behavior_log(spark, data_dir))

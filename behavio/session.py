@@ -69,9 +69,7 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for stored tables, reports and models of this library."""
     explicit = spark.conf.get(WORK_DIR_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    base = checkpoint_dir_of(spark)
+    base = checkpoint_dir_of(spark) or explicit
     if not base:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or "
@@ -79,7 +77,7 @@ def work_dir(spark: SparkSession) -> str:
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/") + "/behavio"
+    return explicit.rstrip("/") if explicit else base.rstrip("/") + "/behavio"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -10,20 +10,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_TABLES: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table of a data folder.
-
-    The reader is kept per application, so the footer job that settles the
-    schema runs once however many queries read the table.
-    """
-    path = table_path(data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _TABLES:
-        _TABLES[key] = spark.read.parquet(path)
-    return _TABLES[key]
+    """Read one named Parquet table of a data folder, with all files it has now."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

@@ -1,13 +1,12 @@
 """Structured Streaming versions of log ingest and running per-key totals.
 
 Every stream keeps its progress in a checkpoint folder under the library's
-work folder, keyed by the input's fingerprint, so a stopped run picks up where
-it left off and a finished one adds nothing when started again.
+work folder, so a stopped run picks up where it left off and a finished one
+adds nothing when started again.
 
 - Ingest validates and types each micro-batch with the same column
   expressions as the batch ingest, appends bad lines to a quarantine sink and
-  drops exact repeats across batches with a watermarked deduplication, whose
-  state only spans the allowed lateness.
+  drops exact repeats of lines that this or an earlier batch has stored.
 - Running totals are streaming aggregations in update mode: each micro-batch
   writes the new totals of the keys it changed, tagged with its batch id, and
   the current table is the latest row of every key.  Only changed keys are
@@ -17,6 +16,7 @@ it left off and a finished one adds nothing when started again.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +25,21 @@ from behavio.functions import columns as C
 from behavio.plans.clean import stored_clean_log_path
 from behavio.plans.retention import BEHAVIOURS, engagement_total_columns
 from behavio.session import input_fingerprint, is_file, list_dir, path_exists, work_dir
-from behavio.sources.behavior_log import RAW_FIELDS, RAW_SCHEMA, failure_reason, typed_field
+from behavio.sources.behavior_log import RAW_FIELDS, RAW_SCHEMA, TYPED_SCHEMA, failure_reason, typed_field
 from behavio.sources.tables import table_path
 
-# How late (by behaviour time) a repeated line may arrive and still be
-# recognised as a repeat; lines arrive at most hours late.
-ALLOWED_LATENESS = "2 days"
-FILES_PER_TRIGGER = 1
+FILES_PER_TRIGGER = 100
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Stable folder of one stream over one input (same input, same folder)."""
-    return f"{work_dir(spark)}/streams/{name}/{input_fingerprint(spark, source)}"
+    """Folder of one stream over one source.
+
+    A folder is known by its path, so files that it receives later continue the
+    stream; a single file is known by its content.
+    """
+    known_by = input_fingerprint(spark, source) if is_file(spark, source) else sha1(source.encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/streams/{name}/{known_by}"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -63,24 +65,42 @@ def line_key():
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def ingest_stream(raw: DataFrame, root: str, lateness: str = ALLOWED_LATENESS) -> None:
+def ingest_stream(raw: DataFrame, root: str) -> None:
     """Run the streaming ingest of ``raw`` (a streaming DataFrame of the 21
-    text fields) into ``root``/typed and ``root``/quarantine."""
+    text fields) into ``root``/typed and ``root``/quarantine.
+
+    A line is compared with what earlier batches stored for its day, so a
+    repeat is recognised however late it comes, and no line is ever too late.
+    """
     validated = raw.select(*RAW_FIELDS, failure_reason().alias("reason"))
     bad = validated.filter(F.col("reason").isNotNull())
     typed = (
         validated.filter(F.col("reason").isNull())
         .select(*[typed_field(f) for f in RAW_FIELDS])
         .withColumn("_key", line_key())
-        .withColumn("_event_ts", F.timestamp_millis(F.col("timestamp_of_behavior")))
-        .withWatermark("_event_ts", lateness)
-        .dropDuplicates(["_key", "_event_ts"])
-        .drop("_key", "_event_ts")
+        .withColumn("_day", F.floor(F.col("timestamp_of_behavior") / 86_400_000))
     )
+    target = f"{root}/typed"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["_key"])
+        earlier = complete_batches(spark, target, before=batch_id)
+        if earlier:
+            days = [r["_day"] for r in batch.select("_day").distinct().collect()]
+            known = spark.read.parquet(*earlier).filter(F.col("_day").isin(days)).select("_key")
+            new = new.join(known, "_key", "left_anti")
+        new.write.parquet(f"{target}/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}")
+
     _run(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"),
          f"{root}/_checkpoints/quarantine")
-    _run(typed.writeStream.format("parquet").option("path", f"{root}/typed"),
-         f"{root}/_checkpoints/typed")
+    _run(typed.writeStream.foreachBatch(store), f"{root}/_checkpoints/typed")
+
+
+def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows that the ingest has stored so far."""
+    paths = complete_batches(spark, f"{root}/typed")
+    return spark.read.parquet(*paths).select(*RAW_FIELDS) if paths else spark.createDataFrame([], TYPED_SCHEMA)
 
 
 def raw_log_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -99,7 +119,7 @@ def stream_ingest_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "behavior_log")
     root = stream_root(spark, "ingest", source)
     ingest_stream(raw_log_stream(spark, source), root)
-    return spark.read.parquet(f"{root}/typed").select(*RAW_FIELDS)
+    return ingested(spark, root)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +147,12 @@ def write_updates(updates: DataFrame, root: str, name: str) -> None:
     _run(updates.writeStream.outputMode("update").foreachBatch(store), f"{root}/_checkpoints/{name}")
 
 
-def complete_batches(spark: SparkSession, folder: str) -> list[str]:
-    """One committed attempt folder per batch under ``folder``."""
+def complete_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """One committed attempt folder per batch under ``folder``, of all batches or those before one."""
     out = []
     for batch in list_dir(spark, folder):
+        if before is not None and int(batch.rsplit("-", 1)[1]) >= before:
+            continue
         for attempt in list_dir(spark, batch):
             if path_exists(spark, f"{attempt}/_SUCCESS"):
                 out.append(attempt)
@@ -178,7 +200,9 @@ def stream_video_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     c = latest_values(spark, root, "counts", "vid",
                       "vid string, play_count bigint, played_count bigint, last_seen timestamp")
     v = latest_values(spark, root, "viewers", "vid", "vid string, viewer_count bigint")
-    return c.join(v, "vid", "left").select("vid", "play_count", "viewer_count", "played_count", "last_seen")
+    viewers = v.select(F.col("vid").alias("_vid"), "viewer_count")
+    joined = c.join(viewers, F.col("vid").eqNullSafe(F.col("_vid")), "left")
+    return joined.select("vid", "play_count", "viewer_count", "played_count", "last_seen")
 
 
 def stream_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
