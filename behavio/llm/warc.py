@@ -103,6 +103,11 @@ def records(source: pa.NativeFile) -> Iterator[bytes]:
         held += inflate.decompress(data)
 
 
+def by_file(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by file, with as many tasks as files: their few bytes stand for whole archives."""
+    return rows.repartition(max(1, rows.select("file").distinct().count()), "file")
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages as WARC files, each one gzip stream; return an entry for each record."""
 
@@ -164,7 +169,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame(index, columns=["file", "offset", "length"])
 
     facts = archives.select("file", "number", F.col("refers_to").cast("string"))
-    facts.groupBy("file").applyInPandas(run, INDEX).write.parquet(f"{folder}/index")
+    by_file(facts).groupBy("file").applyInPandas(run, INDEX).write.parquet(f"{folder}/index")
     return archives.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -180,7 +185,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         found = [parsed(zlib.decompress(source.read_at(length, offset), wbits=GZIP)) for offset, length in some]
                         yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.mapInPandas(run, RECORD)
+    return by_file(index).mapInPandas(run, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
