@@ -7,41 +7,21 @@ share of all rows costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from behavio.operators.relate import join_lookup
-
-# Relative standard deviation of the HyperLogLog++ sketch: 1% keeps a 5%
-# error bound about five standard deviations away.
-DISTINCT_RSD = 0.01
-# Below this estimate a key's distinct count is recomputed exactly.
-EXACT_BELOW = 200
+# A theta sketch keeps up to 2**14 hashes: counts below that are exact, larger
+# ones have a relative standard deviation of 0.8%.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / accuracy (exact under it).
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, out: str = "distinct_est",
-                    rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``key``, an estimate of the distinct non-null ``value`` count.
-
-    Keys whose estimate is under ``exact_below`` get their exact count: their
-    rows are picked by joining the list of small keys (broadcast when its
-    size is proven small) and counted over distinct pairs, which are few by
-    construction.  Large keys keep the sketch estimate.
-    """
-    rows = df.filter(F.col(key).isNotNull()).select(key, value)
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(key)
-    exact = (
-        join_lookup(rows.filter(F.col(value).isNotNull()), small, key, "left_semi")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce("_exact", F.when(F.col("_est") < exact_below, F.lit(0)), "_est")
-        .cast("bigint").alias(out)
+def approx_distinct(df: DataFrame, key: str, value: str, out: str = "distinct_est") -> DataFrame:
+    """Per non-null ``key``, an estimate of the distinct non-null ``value`` count, in one pass."""
+    sketch = F.theta_sketch_agg(value, SKETCH_BITS)
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias(out)
     )
 
 

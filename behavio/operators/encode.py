@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from behavio.operators.relate import join_lookup
+from behavio.operators.sequence import numbered
 
 INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -47,18 +47,14 @@ def fit_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str],
-                     max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each column by its code; the column order is kept."""
     out = df
     for c in columns:
         lookup = dictionary.filter(F.col("column_name") == c).select(
             F.col("raw_value").alias(f"_raw_{c}"), F.col("code").alias(f"_code_{c}")
         )
-        out = join_lookup(
-            out, lookup, F.col(c).cast("string").eqNullSafe(F.col(f"_raw_{c}")),
-            max_broadcast_rows=max_broadcast_rows,
-        )
+        out = out.join(lookup, F.col(c).cast("string").eqNullSafe(F.col(f"_raw_{c}")), "left")
     return out.select(
         *[F.col(f"_code_{c}").alias(c) if c in columns else F.col(c) for c in df.columns]
     )
@@ -104,15 +100,22 @@ def distinct_values(df: DataFrame, column: str) -> list[str]:
 
 
 def quantile_edges(df: DataFrame, column: str) -> DataFrame:
-    """One-row table of 0, q1, q2, q3 and the maximum of a column's non-null values.
+    """One-row table of q1, q2, q3 and the maximum of a column's non-null values.
 
-    Quartiles are exact and linearly interpolated (``percentile``).
+    Quartiles are exact and linearly interpolated between the two values
+    around their rank, which a distributed sort finds.
     """
-    return df.filter(F.col(column).isNotNull()).agg(
-        F.percentile(column, 0.25).alias("q1"),
-        F.percentile(column, 0.5).alias("q2"),
-        F.percentile(column, 0.75).alias("q3"),
-        F.max(column).alias("qmax"),
+    places = numbered(df, column)
+    n = places.agg(F.count(F.lit(1)).alias("_n"))
+    value, place = F.col(column).cast("double"), F.col("position")
+
+    def quartile(share: float) -> Column:
+        rank = (F.col("_n") - 1) * share
+        low, high = F.max(F.when(place == F.floor(rank), value)), F.max(F.when(place == F.ceil(rank), value))
+        return low + (high - low) * F.max(rank - F.floor(rank))
+
+    return places.crossJoin(F.broadcast(n)).agg(
+        quartile(0.25).alias("q1"), quartile(0.5).alias("q2"), quartile(0.75).alias("q3"), F.max(column).alias("qmax")
     )
 
 
@@ -160,10 +163,6 @@ def constant_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_constant(df: DataFrame, constant: list[str]) -> DataFrame:
-    return df.drop(*constant)
-
-
 def most_frequent(df: DataFrame, key: str, column: str) -> DataFrame:
     """Per key, the most frequent value of ``column`` (null counts as a value),
     the smallest value winning ties.

@@ -7,27 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      rows: int | None = None) -> DataFrame:
-    """Broadcast ``lookup`` only when its row count is proven under ``max_rows``.
-
-    Larger lookups are returned as they are and joined by shuffle (sort-merge
-    with adaptive skew splitting).  Call this on small, already stored tables:
-    the count is an action.
-    """
-    n = rows if rows is not None else lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on: Column | str | list[str],
-                how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                rows: int | None = None) -> DataFrame:
-    """Join a lookup table, broadcasting it when its size is proven small."""
-    return df.join(bounded_broadcast(lookup, max_broadcast_rows, rows), on, how)
-
 
 def attach(spine: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Left-join feature columns onto a spine unique on ``key``.
@@ -41,10 +20,6 @@ def attach(spine: DataFrame, table: DataFrame, key: str | list[str], how: str =
     return spine.join(table, keys, how)
 
 
-def attach_all(spine: DataFrame, tables: list[DataFrame], key: str | list[str]) -> DataFrame:
-    return reduce(lambda acc, t: attach(acc, t, key), tables, spine)
-
-
 def orphan_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` occurs in no row of ``right``."""
     return left.join(right.select(key).distinct(), key, "left_anti")

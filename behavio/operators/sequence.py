@@ -7,8 +7,6 @@ neighbour expressions in a single ``Window`` operator.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,16 +138,6 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"_first.{c}").alias(c) for c in df.columns if c != key])
 
 
-def last_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Each key's last row by ``order`` (then every other column), as an aggregate."""
-    keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_last")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_last.{c}").alias(c) for c in df.columns if c not in keys]
-    )
-
-
 def group_rank(df: DataFrame, key: str, order: list[str | Column], name: str = "rank",
                ascending: bool = True) -> DataFrame:
     """Zero-based position within the key; ties get different positions."""
@@ -158,98 +146,42 @@ def group_rank(df: DataFrame, key: str, order: list[str | Column], name: str = "
     return df.select("*", (F.row_number().over(w) - 1).cast("int").alias(name))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
+def numbered(df: DataFrame, column: str, out: str = "position") -> DataFrame:
+    """The non-null values of ``column`` with their zero-based position in
+    ascending order, from a distributed sort: no task holds all rows."""
+    rows = df.select(column).where(F.col(column).isNotNull()).repartitionByRange(column).sortWithinPartitions(column)
+    # The id holds the partition above bit 33 and the row within it below.
+    # Range bounds are sampled anew by each job, so the sorted rows are kept.
+    rows = rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.select(column, F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_row"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_part").select(column, (F.col("_start") + F.col("_row")).alias(out))
 
 
 def spread_gaps(df: DataFrame, key: str, time: str, tiebreak: list[str], flag: Column,
-                scale: float = 1.0, partitions: int | None = None) -> DataFrame:
+                scale: float = 1.0, span: int = 3_600_000) -> DataFrame:
     """``key``, ``time``, the gap to the key's previous row (``gap``) and, on
     flagged rows, the gap to the key's previous flagged row
     (``played_gap``), in ``(time, *tiebreak)`` order; one row per input row.
 
-    The same values as ``with_gaps``, but no key is ever held by one task:
-    rows are range-partitioned on ``(key, time, *tiebreak)``, so a key with a
-    large share of all rows spans many partitions.  Each sorted partition is
-    walked batch by batch with a carried state; the first rows of a
-    partition take their previous values from the preceding partitions
-    through a summary of one row per partition.
+    The same values as ``with_gaps``, but windows run over (key, slice of
+    ``span`` time units), so a key with a large share of all rows spans many
+    tasks.  One extra row opens each slice with the last times before it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [key, time, *tiebreak]
-    key_type = dict(df.dtypes)[key]
-    rows = (
-        df.select(*order, F.coalesce(flag.cast("boolean"), F.lit(False)).alias("_flag"))
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .select(F.spark_partition_id().alias("_part"), key, F.col(time).cast("double").alias("_t"), "_flag")
-    )
-    schema = f"_part int, {key} {key_type}, _t double, _flag boolean, _gap double, _fgap double, _head boolean, _fhead boolean"
-
-    def walk(batches):
-        import numpy as np
-        import pandas as pd
-
-        started, first_key, prev_key, prev_t, prev_ft = False, None, None, np.nan, np.nan
-        for b in batches:
-            if b.empty:
-                continue
-            k = b[key].to_numpy(dtype=object)
-            t = b["_t"].to_numpy(dtype="float64")
-            fl = b["_flag"].to_numpy(dtype=bool)
-            if not started:
-                first_key = k[0]
-            same = np.zeros(len(k), dtype=bool)
-            same[1:] = [a == c or (a is None and c is None) for a, c in zip(k[:-1], k[1:])]
-            same[0] = started and (prev_key == k[0] or (prev_key is None and k[0] is None))
-            pt = np.concatenate([[prev_t], t[:-1]])
-            gap = np.where(same, t - pt, np.nan)
-            head = np.zeros(len(k), dtype=bool)
-            head[0] = not started
-            codes = pd.factorize(pd.Series(k, dtype=object), use_na_sentinel=False)[0]
-            ft = pd.Series(np.where(fl, t, np.nan))
-            pf = ft.groupby(codes).shift(1).groupby(codes).ffill().to_numpy()
-            if same[0]:
-                pf = np.where((codes == codes[0]) & np.isnan(pf), prev_ft, pf)
-            fgap = np.where(fl & ~np.isnan(pf), t - pf, np.nan)
-            is_first = np.array([x == first_key or (x is None and first_key is None) for x in k], dtype=bool)
-            fhead = fl & np.isnan(pf) & is_first
-            last_group = codes == codes[-1]
-            flagged_last = t[last_group & fl]
-            if len(flagged_last):
-                prev_ft = flagged_last[-1]
-            elif not (last_group.all() and same[0]):
-                prev_ft = np.nan
-            prev_key, prev_t, started = k[-1], t[-1], True
-            yield pd.DataFrame({
-                "_part": b["_part"].to_numpy(dtype="int32"), key: k, "_t": t, "_flag": fl,
-                "_gap": gap, "_fgap": fgap, "_head": head, "_fhead": fhead,
-            })
-
-    local = rows.mapInPandas(walk, schema).checkpoint(eager=True)
-    # One row per non-empty partition: first key, last row, last flagged row
-    # (structs order by key, then time, as the partitions do).
-    summary = local.groupBy("_part").agg(
-        F.first(key).alias("_first_key"),
-        F.max(F.struct(F.col(key).alias("k"), F.col("_t").alias("t"))).alias("_last"),
-        F.max(F.when(F.col("_flag"), F.struct(F.col(key).alias("k"), F.col("_t").alias("t")))).alias("_lflag"),
-    )
-    summary = local.filter("_head").select("_part", F.col(key).alias("_first_key")).join(
-        summary.drop("_first_key"), "_part"
+    t, part = F.col(time), F.floor(F.col(time) / span).alias("_slice")
+    rows = df.select(key, time, *tiebreak, part, F.coalesce(flag, F.lit(False)).alias("_flag"))
+    ends = rows.groupBy(key, "_slice").agg(F.max(t).alias("_last"), F.max(F.when(F.col("_flag"), t)).alias("_last_flag"))
+    before = ordered_window(key, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    openings = ends.select(
+        key, "_slice", F.lit(True).alias("_opens"),
+        F.max("_last").over(before).alias("_t"), F.max("_last_flag").over(before).alias("_ft"),
     )
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = summary.select("_part", "_first_key", F.last("_last").over(w).alias("_prev_last"))
-    flags = summary.filter(F.col("_lflag").isNotNull()).select(F.col("_part").alias("_q"), "_lflag")
-    prev_flag = summary.select("_part", "_first_key").join(
-        flags, F.col("_lflag.k").eqNullSafe(F.col("_first_key")) & (F.col("_q") < F.col("_part"))
-    ).groupBy("_part").agg(F.max("_lflag.t").alias("_prev_flag_t"))
-    bounds = prev_last.join(prev_flag, "_part", "left")
-    fixed = local.join(F.broadcast(bounds), "_part", "left")
-    same_prev = F.col("_prev_last.k").eqNullSafe(F.col(key))
-    gap = F.when(F.col("_head") & same_prev, F.col("_t") - F.col("_prev_last.t")).otherwise(F.col("_gap"))
-    fgap = F.when(F.col("_fhead") & F.col("_prev_flag_t").isNotNull(), F.col("_t") - F.col("_prev_flag_t")) \
-        .otherwise(F.col("_fgap"))
-    return fixed.select(key, F.col("_t").alias(time), (gap / scale).alias("gap"),
-                        F.when(F.col("_flag"), fgap / scale).alias("played_gap"))
+    events = rows.withColumns({"_opens": F.lit(False), "_t": t, "_ft": F.when(F.col("_flag"), t)})
+    order = ordered_window([key, "_slice"], [F.col("_opens").desc(), time, *tiebreak])
+    return events.unionByName(openings, allowMissingColumns=True).select(
+        key, time, "_opens",
+        ((t - F.lag("_t").over(order)) / scale).alias("gap"),
+        F.when(F.col("_flag"), (t - F.last("_ft", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))) / scale)
+        .alias("played_gap"),
+    ).where("not _opens").drop("_opens")

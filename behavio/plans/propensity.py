@@ -326,6 +326,22 @@ def calendar_frame(o: OrderTables) -> DataFrame:
     )
 
 
+def visit_frame(action: DataFrame) -> DataFrame:
+    """Visits of each user, cut at pauses of more than 1800 seconds, and how
+    far towards booking (types 5 to 7) and payment (8) each one got.
+
+    A session window ends its gap after the last action; half a second more
+    keeps a pause of exactly 1800 seconds inside the visit.
+    """
+    time, kind = F.col("actionTime"), F.col("actionType")
+    visit = F.session_window(F.timestamp_seconds(time), "1800500 milliseconds")
+    return action.distinct().groupBy("userid", visit).agg(
+        F.min(time).alias("visit_start"), F.max(time).alias("visit_end"), F.count("*").alias("action_count"),
+        F.max(F.when(kind.between(5, 8), kind)).cast("int").alias("deepest_step"),
+        (F.min(F.when(kind == 8, time)) - F.min(time)).alias("seconds_to_payment"),
+    ).drop("session_window")
+
+
 def sequence_string_frame(o: OrderTables) -> DataFrame:
     """Per user, the timeline's action types in order as one text."""
     tl = o.timeline()
@@ -519,3 +535,7 @@ def order_feature_table(spark, data_dir):
     write_csv(table.filter(F.col("split") == "train").drop("split"), f"{out}/train")
     write_csv(table.filter(F.col("split") == "test").drop("split"), f"{out}/test")
     return table
+
+
+def booking_visits(spark, data_dir):
+    return visit_frame(_tables(spark, data_dir).action)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from behavio.functions import columns as C
 from behavio.operators.encode import quantile_band, quantile_edges
-from behavio.operators.relate import above_mean_flag, bounded_broadcast, cohort_mean
+from behavio.operators.relate import above_mean_flag, cohort_mean
 from behavio.operators.sequence import first_per_key, spread_gaps
 from behavio.plans.clean import clean_behavior_log
 
@@ -310,8 +310,6 @@ def first_event_table(prepared: DataFrame) -> DataFrame:
 
 def gap_table(log: DataFrame) -> DataFrame:
     """Gap statistics (seconds) between consecutive events and played events."""
-    # Range-partitioned gaps: a user with a large share of all events is
-    # spread over many tasks instead of one window partition.
     gaps = spread_gaps(log, "uid", "behavior_ms", ["vid"], C.played(), scale=1000.0)
     return gaps.groupBy("uid").agg(
         F.max("gap").alias("gap_max"),
@@ -431,7 +429,7 @@ def label_rate_user_table(log: DataFrame, rates: DataFrame) -> DataFrame:
         lookup = rates.filter(F.col("attribute") == a).select(
             F.col("value").alias(f"_v_{a}"), F.col("rate").alias(f"_r_{a}")
         )
-        out = out.join(bounded_broadcast(lookup), F.col(a) == F.col(f"_v_{a}"), "left")
+        out = out.join(lookup, F.col(a) == F.col(f"_v_{a}"), "left")
     return out.groupBy("uid").agg(*[F.avg(f"_r_{a}").alias(name) for a, name in RATE_ATTRIBUTES.items()])
 
 
@@ -644,6 +642,23 @@ class RetentionFeatures:
 # ---------------------------------------------------------------------------
 
 
+def feature_correlation(features: DataFrame, label: str) -> DataFrame:
+    """Per feature column: users with a value, share of users without, and
+    Pearson correlation with the 0/1 label (null where either is constant)."""
+    labelled = features.where(F.col(label).isin(0, 1))
+    names = [c for c in features.columns if c not in ("uid", label)]
+    long = labelled.select(F.col(label).cast("double").alias("_y"), *[F.col(c).cast("double").alias(c) for c in names]) \
+        .unpivot("_y", names, "feature", "_x")
+    y = F.when(F.col("_x").isNotNull(), F.col("_y"))
+    varied = (F.min("_x") < F.max("_x")) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop(y))
+    return long.groupBy("feature").agg(
+        F.count("_x").alias("user_count"),
+        (F.count_if(F.col("_x").isNull()) / F.count(F.lit(1))).alias("missing_share"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    )
+
+
 def event_user_context_frame(log: DataFrame) -> DataFrame:
     """Every event with its user's playback statistics (count/sum 0 when none)."""
     v = F.col("video_playback_time")
@@ -959,3 +974,9 @@ def video_engagement_trend(spark, data_dir):
 def user_day_activity(spark, data_dir):
     """Daily activity of every user, the view behind the retention label."""
     return user_day_frame(clean_behavior_log(spark, data_dir))
+
+
+def feature_label_correlation(spark, data_dir):
+    """How strongly each retention feature goes with being retained.  Rates
+    looked up from labels are left out: they contain the users' own."""
+    return feature_correlation(retention_feature_table(spark, data_dir).drop(*RATE_ATTRIBUTES.values()), LABEL)

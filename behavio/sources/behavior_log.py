@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from behavio.session import input_fingerprint
+from behavio.session import input_fingerprint, run_dir
 from behavio.sources.store import materialize
 from behavio.sources.tables import table_path
 
@@ -28,6 +28,9 @@ RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in RAW_F
 
 MISSING = "-"
 
+# Fields that describe the user and should agree on all of a user's lines.
+USER_ATTRIBUTES = ["gender", "age", "education", "whether_to_keep", "installation_channel"]
+
 # Typed form of each numeric field; every other field stays text.
 NUMERIC_TYPES = {
     "whether_to_keep": "int",
@@ -77,23 +80,66 @@ TYPED_SCHEMA = T.StructType(
 
 
 def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the log as 21 text fields.
+    """The log of a Parquet table as 21 text fields."""
+    return spark.read.parquet(path).select(*[F.col(f).cast("string").alias(f) for f in RAW_FIELDS])
+
 
-    Parquet input is taken as stored; any other path is read as headerless
-    tab-separated text with the explicit 21-field schema (nothing inferred,
-    no quoting, so every byte of a field is kept).
+def read_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of headerless tab-separated text as 21 fields and ``reason``.
+
+    Only a line feed ends a line, and every character between two tabs
+    belongs to the field; an empty field is null.  ``reason`` is
+    ``field_count`` for a line without exactly 21 fields, which are then null
+    but for the first, holding the whole line.
+    """
+    line = F.col("value")
+    parts = spark.read.option("lineSep", "\n").text(path).select(line, F.split(line, "\t", -1).alias("parts"))
+    whole = F.size("parts") == len(RAW_FIELDS)
+    fields = [F.when(whole, F.nullif(F.get("parts", F.lit(i)), F.lit(""))).alias(f) for i, f in enumerate(RAW_FIELDS)]
+    fields[0] = F.when(whole, F.nullif(F.get("parts", F.lit(0)), F.lit(""))).otherwise(line).alias(RAW_FIELDS[0])
+    return parts.select(*fields, F.when(~whole, "field_count").alias("reason"))
+
+
+def import_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """Load delivered text files: quarantined lines with their reason and the
+    typed log, one row per distinct row, are written to a folder of this run."""
+    lines = read_text_log(spark, path)
+    lines = lines.withColumn("reason", F.coalesce("reason", failure_reason()))
+    out = run_dir(spark, "text_log")
+    quarantine(lines).write.parquet(f"{out}/quarantine")
+    type_valid(lines).write.parquet(f"{out}/typed")
+    return spark.read.parquet(f"{out}/typed")
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """Per field of the raw log: lines without a value, distinct values, lines
+    rejected for it and, for user attributes, users with contradictory values.
+
+    ``-`` in ``show`` means not shown and is a value.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        df = spark.read.parquet(path)
-        return df.select(*[F.col(f).cast("string").alias(f) for f in RAW_FIELDS])
-    return (
-        spark.read.option("sep", "\t")
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .schema(RAW_SCHEMA)
-        .csv(path)
+    def value(name: str) -> Column:
+        missing = {"show": [""], "video_playback_time": ["", MISSING, "NaN"]}.get(name, ["", MISSING])
+        return F.when(~F.col(name).isin(missing), F.col(name)).alias(name)
+
+    values = raw.select(*map(value, RAW_FIELDS))
+    counts = values.unpivot([], RAW_FIELDS, "field", "value").groupBy("field", "value").count()
+    fields = counts.groupBy("field").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("missing_count"),
+        F.sum("count").alias("lines"),
+        F.count("value").alias("distinct_values"),
     )
+    rejected = validate(raw).where("reason is not null").groupBy(F.col("reason").alias("field")).agg(F.count("*").alias("rejected_count"))
+    differ = values.where("uid is not null").groupBy("uid").agg(*[(F.min(a) != F.max(a)).alias(a) for a in USER_ATTRIBUTES])
+    conflicts = differ.agg(*[F.count_if(a).alias(a) for a in USER_ATTRIBUTES]).unpivot([], USER_ATTRIBUTES, "field", "conflicting_users")
+    return fields.join(rejected, "field", "left").join(conflicts, "field", "left").select(
+        "field", "missing_count", (F.col("missing_count") / F.col("lines")).alias("missing_share"), "distinct_values",
+        F.coalesce("rejected_count", F.lit(0)).alias("rejected_count"), "conflicting_users",
+    )
+
+
+def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, rejected and contradictory values of the log as delivered."""
+    return quality_report(read_raw_log(spark, table_path(data_dir, "behavior_log")))
 
 
 def field_ok(name: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -15,18 +16,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                   drop_index: bool = False) -> DataFrame:
-    """Read a UTF-8 CSV with a header, optionally dropping a leading index column."""
-    reader = spark.read.option("header", "true").option("encoding", "UTF-8")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    if drop_index:
-        df = df.drop(df.columns[0])
-    return df
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from UTF-8 CSV files with a header line.
+
+    Columns are found by name, so others, such as a row number without a
+    name, are left out.  Quoted text may hold commas, doubled quotation marks
+    and line breaks and comes back as it was; empty text is null, and so is a
+    number that is missing or NaN.
+    """
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', lineSep="\n", encoding="UTF-8",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    fields = T.StructType.fromDDL(schema)
+    values = [F.nullif(F.col(f.name), F.lit("")).cast(f.dataType) for f in fields]
+    return text.select(*[
+        (F.when(~F.isnan(v), v) if f.dataType == T.DoubleType() else v).alias(f.name) for f, v in zip(fields, values)
+    ])
+
+
+def import_comments(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Order comments of training and test users, stacked, with their ``source``."""
+    train, test = (read_csv_table(spark, path, ORDER_SCHEMAS["user_comment"]) for path in (train_path, test_path))
+    return train.withColumn("source", F.lit("train")).unionByName(test.withColumn("source", F.lit("test")))
 
 
 # Input schemas of the travel order-propensity tables.

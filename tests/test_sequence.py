@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from behavio.operators.sequence import suffix_next_rates, with_gaps
+from behavio.operators.sequence import numbered, suffix_next_rates, with_gaps
 from conftest import assert_same_rows
 
 # Made-up action sequences: a short one, one with repeats, a single action and
@@ -67,7 +67,7 @@ def test_with_gaps_match_brute_force(spark):
     assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
-def test_spread_gaps_equal_window_gaps_when_a_key_spans_partitions(spark):
+def test_spread_gaps_equal_window_gaps_when_a_key_spans_slices(spark):
     import random
 
     from behavio.operators.sequence import spread_gaps
@@ -85,10 +85,18 @@ def test_spread_gaps_equal_window_gaps_when_a_key_spans_partitions(spark):
     rows.append((None, 9000, "v2", 1))
     df = spark.createDataFrame(rows, "k string, ms long, vid string, p int")
     played = F.col("p") == 1
-    want = with_gaps(df, "k", "ms", [F.col("ms"), F.col("vid")], scale=1000.0, played=played)
-    want_rows = [(r["k"], float(r["ms"]), r["gap"], r["played_gap"]) for r in want.collect()]
-    for parts in (1, 7, 64):
-        got = spread_gaps(df, "k", "ms", ["vid"], played, scale=1000.0, partitions=parts)
+    want = with_gaps(df, "k", "ms", [F.col("ms"), F.col("vid"), F.col("p")], scale=1000.0, played=played)
+    want_rows = [(r["k"], r["ms"], r["gap"], r["played_gap"]) for r in want.collect()]
+    for span in (1000, 70_000, 10**9):
+        got = spread_gaps(df, "k", "ms", ["vid", "p"], played, scale=1000.0, span=span)
         assert got.columns == ["k", "ms", "gap", "played_gap"]
-        # Rows tied on (key, time, vid) are interchangeable; compare as multisets.
+        # Rows tied on all four columns are interchangeable; compare as multisets.
         assert_same_rows([tuple(r) for r in got.collect()], want_rows)
+
+
+def test_numbered_gives_each_value_its_place(spark):
+    values = [5, 3, 3, None, 9, 1, 7, 7, 7, -2] * 20
+    got = numbered(spark.createDataFrame([(v,) for v in values], "v int").repartition(7), "v")
+    assert [r.v for r in got.orderBy("position").collect()] == sorted(v for v in values if v is not None)
+    assert sorted(r.position for r in got.collect()) == list(range(180))
+    assert numbered(spark.createDataFrame([], "v int"), "v").count() == 0
