@@ -5,33 +5,41 @@ all stretches whose smallest shingle is the same one form a compact window;
 the windows of a text are the nodes of a Cartesian tree, and those too short
 for a passage are left out.  Two similar stretches have the same smallest
 shingle under most orders, so their windows meet when they are joined on it.
-Each window is joined to the first document that has the same smallest
-shingle, never to all.  Where the windows of enough orders overlap, the two
-texts are compared, and a passage counts if the sets of its shingles have a
-Jaccard similarity of at least 0.8.
+
+A common line can be the smallest of many windows, so windows that several
+documents have are named more closely.  Every stretch of the least length whose
+windows are all shared is named by all its shingles, and joined to the first
+document that has it: no exact copy is missed.  For near copies, stretches are
+named by their smallest shingles under two orders, and joined to the first
+document of that name and to the one before in a group of bounded size.
+The texts of each pair are then compared, and a passage counts if the sets of
+its shingles have a Jaccard similarity of at least 0.8.
 
 Defined results: the document with the smallest id keeps a passage, all later
-ones are reported; repeats within one document are not; null and short texts
-have no passages; rows that share an id are one document; rows without an id
-are left out; an empty table gives an empty result; other columns are ignored.
+ones are reported, with the first document found to have the whole span;
+repeats within one document are not; null and short texts have no passages;
+rows that share an id are one document; rows without an id are left out; an
+empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from behavio.llm.tables import read_table, sorted_groups, stored, written
 
 SHINGLE, WORDS, SIMILARITY = 5, 50, 0.8
 ORDERS, AGREE = 4, 2
+GROUP = 1000  # documents of one name that are sorted together
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SPREAD = np.random.default_rng(17).integers(1 << 62, size=(2, 8)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 SPAN = "doc_id long, first_doc_id long, start_word int, end_word int"
@@ -68,14 +76,14 @@ def compact_windows(order: np.ndarray, least: int) -> Iterator[tuple[int, int, i
 
 
 def named_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of a text under all orders: names (smallest shingle and order), and starts with ends."""
+    """The windows of a text under all orders: names (smallest shingle and order), and starts, places and ends."""
     ties = scattered(np.arange(len(values), dtype=np.uint64)) >> np.uint64(48)  # keep the tree shallow where a text repeats itself
-    names, spans = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    names, spans = [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
     for turn in range(ORDERS if len(values) >= least else 0):
         order = scattered(values ^ SPREAD[0, turn]) >> np.uint64(16) << np.uint64(16)
         found = np.array(list(compact_windows(order | ties, least)))
         names.append((order[found[:, 1]] >> np.uint64(14) | np.uint64(turn)).astype(np.int64))
-        spans.append(found[:, [0, 2]])
+        spans.append(found)
     return np.concatenate(names), np.concatenate(spans)
 
 
@@ -91,6 +99,48 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
     return texts.mapInArrow(run, "print long, doc_id long")
 
 
+def close_names(values: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+    """Names of all stretches of ``least`` places in ``shared`` windows: odd by two smallest shingles, even by all shingles."""
+    names, spans = named_windows(values, least)
+    known = np.isin(names, shared)
+    smallest = np.zeros((ORDERS, max(0, len(values) - least + 1)), np.uint64)  # by order and start of the stretch
+    for name, (start, place, end) in zip(names[known].tolist(), spans[known].tolist(), strict=True):
+        smallest[name & 3, max(start, place - least + 1):min(place, end - least) + 1] = name & (1 << 64) - 1
+    places = np.flatnonzero(smallest.all(0))
+    whole = np.zeros(len(places), np.uint64)
+    for i in range(least if len(places) else 0):
+        whole = scattered(whole + values[places + i])
+    found = [whole & ~np.uint64(1)]
+    for one, other in combinations(smallest, 2):
+        new = (one != 0) & (other != 0)
+        new[1:] &= (one[1:] != one[:-1]) | (other[1:] != other[:-1])
+        found.append(scattered(scattered(one[new]) + other[new]) | np.uint64(1))
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
+def named_closely(texts: DataFrame, shared: DataFrame, least: int) -> DataFrame:
+    """``name, doc_id``: the close names of each text; ``shared`` has the ``prints`` of an ``id`` that other documents have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpress = zstandard.ZstdDecompressor()
+        for batch in batches:
+            for doc_id, prints, text in zip(*(batch.column(k) for k in ("id", "prints", "text")), strict=True):
+                names = close_names(shingles(unpress.decompress(text.as_py())), prints.values.to_numpy(), least)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.full(len(names), doc_id.as_py()))], ["name", "doc_id"])
+
+    return shared.join(packed(texts), "id").mapInArrow(run, "name long, doc_id long")
+
+
+def partners(named: DataFrame) -> DataFrame:
+    """``doc_id, first_doc_id``: each document with earlier ones that have a name of it."""
+    groups = named.groupBy("name").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("members"))
+    met = named.join(groups.where("members > 1"), "name")
+    near = met.where("name & 1 = 1").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / GROUP))).repartition("name", "part")
+    before = F.lag("doc_id").over(Window.partitionBy("name", "part").orderBy("doc_id"))
+    links = met.select("doc_id", "first_doc_id").union(near.select("doc_id", before.alias("first_doc_id")))
+    return links.where("first_doc_id < doc_id").distinct()
+
+
 def packed(texts: DataFrame) -> DataFrame:
     """Texts compressed, as they are about to be shuffled."""
 
@@ -102,11 +152,11 @@ def packed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "id long, text binary")
 
 
-def shared_spans(own: np.ndarray, first: np.ndarray, open_places: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """Spans of ``own`` shingles that are a passage of ``first`` too, among the places marked open."""
+def shared_spans(own: np.ndarray, first: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Spans of ``own`` shingles that are a passage of ``first`` too."""
     order = np.argsort(first, kind="stable")
     at = np.minimum(np.searchsorted(first[order], own), len(first) - 1)
-    same = open_places & (first[order[at]] == own)
+    same = first[order[at]] == own
     edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
     runs, spans = edges.reshape(-1, 2).tolist(), []
     for start, end in runs:
@@ -126,38 +176,46 @@ def shared_spans(own: np.ndarray, first: np.ndarray, open_places: np.ndarray, le
             yield start, end + SHINGLE - 1
 
 
+def first_holders(spans: DataFrame) -> DataFrame:
+    """``spans`` without those that lie in a span of the same document that an earlier one has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in sorted_groups(batches, ["doc_id"]):
+            starts, ends = own["start_word"].to_numpy(), own["end_word"].to_numpy()
+            kept: list[int] = []
+            for i in range(len(starts)):
+                if not ((starts[kept] <= starts[i]) & (ends[kept] >= ends[i])).any():
+                    kept.append(i)
+            yield from own.take(pa.array(kept)).to_batches()
+
+    return spans.repartition("doc_id").sortWithinPartitions("doc_id", "first_doc_id", "start_word", F.desc("end_word")).mapInArrow(run, SPAN)
+
+
 def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``doc_id, first_doc_id, start_word, end_word`` of each passage of at least ``words`` words that an earlier document has."""
     least = words - SHINGLE + 1
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     with written(windows(texts, least)) as found:
-        firsts = found.groupBy("print").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
-        met = found.join(firsts, "print").where("doc_id > first_doc_id")
+        several = found.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("print")
         orders = F.bit_or(F.expr("shiftleft(1, cast(print & 3 as int))"))
-        pairs = stored(met.groupBy("doc_id", "first_doc_id").agg(orders.alias("orders")).where(F.bit_count("orders") >= AGREE).drop("orders"))
+        shared = found.join(several, "print").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("print").alias("prints"), orders.alias("orders"))
+        with written(named_closely(texts, shared.where(F.bit_count("orders") >= AGREE).drop("orders"), least)) as named:
+            pairs = stored(partners(named))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpress = zstandard.ZstdDecompressor()
         for pair in sorted_groups(batches, ["doc_id", "first_doc_id"]):
             doc_id, first_id = pair["doc_id"][0].as_py(), pair["first_doc_id"][0].as_py()
             texts = [(row["id"], shingles(unpress.decompress(row["text"]))) for row in pair.select(["id", "text"]).to_pylist()]
-            found = set()
-            for first in (values for i, values in texts if i == first_id):
-                known = named_windows(first, least)[0]
-                for own in (values for i, values in texts if i == doc_id):
-                    names, spans = named_windows(own, least)
-                    covered = np.zeros((ORDERS, len(own)), bool)
-                    met = np.isin(names, known)
-                    for name, (start, end) in zip(names[met].tolist(), spans[met].tolist(), strict=True):
-                        covered[name & 3, start:end] = True
-                    found.update(shared_spans(own, first, covered.sum(0) >= AGREE, least))
+            firsts = [values for i, values in texts if i == first_id and len(values) >= least]
+            found = {span for first in firsts for i, own in texts if i == doc_id for span in shared_spans(own, first, least)}
             if found:
                 columns = zip(*((doc_id, first_id, *span) for span in found), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_doc_id", "start_word", "end_word"])
 
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     sides = pairs.select("*", F.explode(F.array("doc_id", "first_doc_id")).alias("id")).join(packed(texts), "id")
-    return sides.repartition("doc_id", "first_doc_id").sortWithinPartitions("doc_id", "first_doc_id").mapInArrow(compared, SPAN)
+    return first_holders(sides.repartition("doc_id", "first_doc_id").sortWithinPartitions("doc_id", "first_doc_id").mapInArrow(compared, SPAN))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -42,3 +42,20 @@ def test_passages_are_found_and_cut(spark):
     assert cut[1] == "\n ".join(texts[1]) and cut[2].split() == texts[2][60:] and cut[3].split() == texts[3][:40]
     assert cut[6].split() == texts[6][:20] and cut[101] == "" and cut[100].split() == whole and cut[200] is None
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_common_lines_do_not_hide_a_passage(spark):
+    """Made-up texts: each passage is full of lines that earlier documents have too."""
+    draw = random.Random(3)
+    fresh = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    texts, want = {}, set()
+    for i in range(40):
+        lines = [fresh(14) for _ in range(3)]
+        passage = fresh(4) + lines[0] + fresh(5) + lines[1] + fresh(5) + lines[2] + fresh(4)
+        for j, line in enumerate(lines):
+            texts[100 * i + j] = fresh(60) + line + fresh(60)
+        texts[100 * i + 20] = fresh(30) + passage + fresh(30)
+        texts[100 * i + 30] = fresh(50) + passage + fresh(10)
+        want.add((100 * i + 30, 100 * i + 20, 50, 110))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    assert set(map(tuple, passages.repeated_passages(docs).collect())) == want
