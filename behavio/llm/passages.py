@@ -153,27 +153,49 @@ def packed(texts: DataFrame) -> DataFrame:
 
 
 def shared_spans(own: np.ndarray, first: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """Spans of ``own`` shingles that are a passage of ``first`` too."""
+    """Spans of ``own`` shingles that are a passage of ``first`` too.
+
+    Runs of equal shingles grow, the longest first, by the runs beside them as
+    long as both texts have them at about the same distance.
+    """
     order = np.argsort(first, kind="stable")
-    at = np.minimum(np.searchsorted(first[order], own), len(first) - 1)
-    same = first[order[at]] == own
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]])))
-    runs, spans = edges.reshape(-1, 2).tolist(), []
-    for start, end in runs:
-        if spans and (matched := spans[-1][2] + end - start) >= SIMILARITY * (2 * (end - spans[-1][0]) - matched):
-            spans[-1][1:] = end, matched
-        else:
-            spans.append([start, end, end - start])
-    for start, end, _ in spans:
+    low, high = (np.searchsorted(first[order], own, side) for side in ("left", "right"))
+    runs = np.flatnonzero(np.diff(np.concatenate([[False], high > low, [False]]))).reshape(-1, 2).tolist()
+
+    def shift(run: int, near: int) -> int:
+        """How much later ``first`` has a run, by its rarest shingle; the place closest to ``near`` if there are several."""
+        start, end = runs[run]
+        rarest = start + int((high[start:end] - low[start:end]).argmin())
+        shifts = order[low[rarest]:high[rarest]] - rarest
+        return int(shifts[np.abs(shifts - near).argmin()])
+
+    free = [True] * len(runs)
+    for seed in sorted(range(len(runs)), key=lambda i: runs[i][0] - runs[i][1]):
+        if not free[seed]:
+            continue
+        (start, end), moved = runs[seed], shift(seed, 0)
+        there, until, matched, members = start + moved, end + moved, end - start, [seed]
+        for step in (1, -1):
+            run, near = seed + step, moved
+            while 0 <= run < len(runs) and free[run]:
+                near = shift(run, near)
+                a, b = runs[run]
+                wider = min(start, a), max(end, b), min(there, a + near), max(until, b + near), matched + b - a
+                if wider[4] < SIMILARITY * (wider[1] - wider[0] + wider[3] - wider[2] - wider[4]):
+                    break
+                start, end, there, until, matched = wider
+                members.append(run)
+                run += step
+        for run in members:
+            free[run] = False
         if end - start < least:
             continue
-        places = np.arange(start, end)[same[start:end]]
-        shift = int(np.median(order[at[places]] - places))
-        here, there = np.unique(own[start:end]), np.unique(first[max(0, start + shift):max(0, end + shift)])
-        both = len(np.intersect1d(here, there, assume_unique=True))
-        contained = np.isin(own[start:end], first).all()
-        if contained or both >= SIMILARITY * (len(here) + len(there) - both):
-            yield start, end + SHINGLE - 1
+        here, other = np.unique(own[start:end]), np.unique(first[max(0, there):until])
+        both = len(np.intersect1d(here, other, assume_unique=True))
+        whole = len(members) == 1 or both >= SIMILARITY * (len(here) + len(other) - both)
+        for start, end in [(start, end)] if whole else [runs[i] for i in members]:
+            if end - start >= least:
+                yield start, end + SHINGLE - 1
 
 
 def first_holders(spans: DataFrame) -> DataFrame:

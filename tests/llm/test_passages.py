@@ -59,3 +59,14 @@ def test_common_lines_do_not_hide_a_passage(spark):
         want.add((100 * i + 30, 100 * i + 20, 50, 110))
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
     assert set(map(tuple, passages.repeated_passages(docs).collect())) == want
+
+
+def test_passages_side_by_side_that_stand_apart_in_the_first_text():
+    draw = random.Random(4)
+    fresh = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    spans = lambda own, first: sorted(passages.shared_spans(*(passages.shingles(" ".join(words).encode()) for words in (own, first)), 46))
+    one, two, line = fresh(80), fresh(60), fresh(10)
+    assert spans(fresh(20) + one + two, one + fresh(300) + two) == [(20, 100), (100, 160)]
+    assert spans(two + line, line + fresh(200) + two + fresh(5)) == [(0, 60)]
+    edited = two[:20] + line + two[20:40] + ["changed"] + two[41:]
+    assert spans(edited, line + fresh(99) + two[:20] + line + two[20:]) == [(0, 70)]
