@@ -7,7 +7,7 @@ their markup or metadata), and with how common the language is on its host.
 The shares of a host are smoothed towards those of its address suffix, and
 these towards the whole corpus.  All shares and the reliability of declarations
 are sums over every document; only the trigram models are fitted on a bounded
-sample of documents that declare a language.
+sample of the documents that declare each language, so a rare one has a model too.
 
 Defined results: a null text or one without letters has no language, whatever
 it declares, and is rejected, as is one that noise explains best; a null declaration or host
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from behavio.llm.tables import read_table, stored
 
-SAMPLE, MOST_LANGUAGES, CELLS, CHUNK = 4000, 60, 1 << 16, 1 << 16
+SAMPLE, CELLS, CHUNK = 4000, 1 << 16, 1 << 16
 TEMPER = 0.2  # trigrams overlap, so each counts as a fraction of an observation
 PULL = 20.0  # documents that the wider level counts for when shares are smoothed
 NONE = "none"
@@ -56,7 +56,10 @@ def trigrams(text: bytes) -> Iterator[np.ndarray]:
 
 
 def trained(docs: DataFrame, sample: int) -> tuple[list[str], np.ndarray]:
-    """Languages and the logarithms of their trigrams' shares, by cell; the last column is noise."""
+    """Languages and the logarithms of their trigrams' shares, by cell; the last column is noise.
+
+    Of each declared language about ``sample`` documents are read, or all if it has no more.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -70,14 +73,14 @@ def trained(docs: DataFrame, sample: int) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(used), pa.string()), pa.array(used), pa.array(own[used])], ["language", "cell", "n"])
 
     labelled = docs.where(F.col("declared").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    often = [r.declared for r in labelled.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect()]
-    total = labelled.count()
-    drawn = labelled.where(F.col("declared").isin(often) & (F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total))) < sample))
+    sizes = labelled.groupBy("declared").agg(F.count("*").alias("size"))
+    drawn = labelled.join(F.broadcast(sizes), "declared").where(F.pmod(F.xxhash64("doc_id"), "size") < sample)
     counts = drawn.select("declared", F.col("text").cast("binary")).mapInArrow(count, "language string, cell long, n long")
     found = counts.groupBy("language", "cell").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(found["language"].to_pylist()))
     table = np.full((CELLS, len(languages) + 1), 0.1)
-    table[found["cell"].to_numpy(), [languages.index(x) for x in found["language"].to_pylist()]] += found["n"].to_numpy()
+    column = {language: i for i, language in enumerate(languages)}
+    table[found["cell"].to_numpy(), [column[x] for x in found["language"].to_pylist()]] += found["n"].to_numpy()
     table[:, -1] = 1
     return languages, np.log(table / table.sum(0)).astype(np.float32)
 
@@ -110,15 +113,15 @@ def identify(docs: DataFrame, declared: Column, host: Column, sample: int = SAMP
     smoothed = lambda own, wider: F.zip_with(own, wider, lambda n, share: (n + PULL * share) / (F.aggregate(own, F.lit(PULL), lambda a, x: a + x)))
     declarations = {r.declared: np.array(r.sums) for r in scored.groupBy("declared").agg(sums.alias("sums")).collect()}
     overall = sum(declarations.values(), np.full(len(names), 0.5))
-    reliability = [F.create_map(*(F.lit(x) for d, n in declarations.items() for x in (d, float(np.log((n[i] + 0.5) / (overall[i] + 0.5 * len(declarations)))))))
-                   if declarations else F.lit(None) for i in range(len(names))]
+    reliability = [(d, np.log((n + 0.5) / (overall + 0.5 * len(declarations))).tolist()) for d, n in declarations.items()]
+    reliable = F.broadcast(docs.sparkSession.createDataFrame(reliability, "declared string, reliability array<double>"))
     corpus = F.array(*map(F.lit, (overall / overall.sum()).tolist()))
     hosts = scored.groupBy("suffix", "host").agg(sums.alias("sums"))
     suffixes = hosts.groupBy("suffix").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(len(names)))).alias("all"))
     priors = stored(hosts.join(suffixes.withColumn("wider", smoothed(F.col("all"), corpus)), "suffix").select("host", smoothed(F.col("sums"), F.col("wider")).alias("prior")))
 
-    logs = [F.col("text_log")[i] + F.log(F.col("prior")[i]) + (reliability[i][F.col("declared")] if declarations else F.lit(0.0)) for i in range(len(names))]
-    fused = scored.join(priors, "host").withColumn("logs", F.array(*logs))
+    logs = F.zip_with(F.zip_with("text_log", "prior", lambda x, share: x + F.log(share)), "reliability", lambda x, more: x + more)
+    fused = scored.join(priors, "host").join(reliable, "declared").withColumn("logs", logs)
     best = F.array_max(F.arrays_zip("logs", F.array(*map(F.lit, names)).alias("names")))
     fused = fused.withColumn("best", best)
     chance = 1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")["logs"]))

@@ -42,3 +42,12 @@ def test_tables_without_rows_or_declarations(spark):
     assert language.identify(empty, F.col("language"), F.col("host")).count() == 0
     silent = spark.createDataFrame([(1, "some text here", None, None, None, None)], KIND)
     assert [r.accepted for r in language.identify(silent, F.col("language"), F.col("host")).collect()] == [False]
+
+
+def test_rare_languages_have_a_model(spark):
+    """Made-up texts: one common language and 70 that three documents each declare."""
+    rows = [(i, "the thing out there", "en") for i in range(3000)]
+    rows += [(5000 + 3 * i + j, f"{chr(0x4E00 + 9 * i) * 3} {chr(0x4E01 + 9 * i) * 4} " * 20, f"rare{i}") for i in range(70) for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in language.identify(docs, F.col("lang"), F.lit("x"), sample=50).collect()}
+    assert all(got[i].accepted and got[i].language == lang for i, _, lang in rows)
