@@ -24,6 +24,8 @@ from behavio.sources.tables import table_path
 # The six categorical fields replaced by codes.
 ENCODED = ["gender", "age", "education", "installation_channel", "classification", "recommended_type"]
 
+LAST_SECOND = 253_402_300_799  # of the year 9999; upload times beyond it are no dates and become null
+
 CLEAN_COLUMNS = [
     "uid", "gender", "age", "education", "whether_to_keep", "installation_channel", "vid",
     "classification", "tag", "creator", "upload_ts", "video_duration", "show", "click",
@@ -37,16 +39,17 @@ def clean_log(typed: DataFrame, dictionary: DataFrame) -> DataFrame:
     base = typed.drop("territory_code").withColumn("show", F.coalesce(F.col("show"), F.lit(0)))
     coded = apply_dictionary(base, dictionary, ENCODED)
     secs = F.floor(F.col("timestamp_of_behavior") / 1000)
+    uploaded = F.when(F.abs("upload_time") <= LAST_SECOND, F.col("upload_time"))
     timed = coded.select(
         *[c for c in coded.columns if c not in ("upload_time", "timestamp_of_behavior")],
-        F.timestamp_seconds(F.col("upload_time")).alias("upload_ts"),
+        F.timestamp_seconds(uploaded).alias("upload_ts"),
         F.timestamp_seconds(secs).alias("behavior_ts"),
         F.col("timestamp_of_behavior").alias("behavior_ms"),
         C.utc_day(secs).alias("action_day"),
         C.utc_hour(secs).alias("action_hour"),
         C.utc_minute(secs).alias("action_minute"),
         C.utc_weekday(secs).alias("action_week"),
-        C.utc_day(F.col("upload_time")).alias("upload_day"),
+        C.utc_day(uploaded).alias("upload_day"),
     )
     mode = most_frequent(timed, "uid", "gender").withColumnRenamed("gender", "_gender_mode")
     repaired = timed.join(mode, "uid", "left")

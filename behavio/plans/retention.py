@@ -394,9 +394,17 @@ def tag_user_table(log: DataFrame) -> DataFrame:
 
 
 def hot_video_user_table(pairs: DataFrame, videos: DataFrame, bins: DataFrame) -> DataFrame:
-    """Per user: events on hot videos and the mean age band over events."""
-    v = videos.select("vid", "is_hot").join(bins.select("vid", "age_bin"), "vid", "left")
-    joined = pairs.select("vid", "uid", "_rows").join(v, "vid", "left")
+    """Per user: events on hot videos and the mean age band over events.
+
+    Events without a video key count as one video, so the joins match nulls.
+    """
+    hot = videos.select(F.col("vid").alias("_hot_vid"), "is_hot")
+    aged = bins.select(F.col("vid").alias("_aged_vid"), "age_bin")
+    joined = (
+        pairs.select("vid", "uid", "_rows")
+        .join(hot, F.col("vid").eqNullSafe(F.col("_hot_vid")), "left")
+        .join(aged, F.col("vid").eqNullSafe(F.col("_aged_vid")), "left")
+    )
     return joined.groupBy("uid").agg(
         F.sum(F.when(F.col("is_hot") == 1, F.col("_rows")).otherwise(0)).cast("long").alias("hot_video_events"),
         F.try_divide(
