@@ -5,7 +5,7 @@ phrases, its arcs the next words, and a state's weight is the number of
 places where its words stand.
 
 * Every shard builds the automaton of its texts from sorted word runs: one path
-  for each distinct run of up to four words, with its count.
+  for each distinct run, with its count.
 * The shards' automata are united by ranges of the sorted paths.  A state's
   weight is the sum over all paths that begin with it, so one pass over a
   sorted range gives the count of every phrase.  States at the end of a range,
@@ -13,9 +13,10 @@ places where its words stand.
   very many phrases fills many ranges.
 * Phrases are composed with the counts of their parts in a join.
 
-A phrase is never more frequent than its words.  So paths stop at words that
-are too rare, by a filter of bounded size over the frequent words; a rare word
-that passes it costs time but changes nothing.
+A phrase is never more frequent than its parts.  So words are counted first,
+then pairs of frequent words, and then paths of three and four words in which
+all pairs are frequent.  A filter of bounded size tells what is frequent; what
+passes it wrongly costs time but changes nothing.
 
 Defined results: a null or blank text has no words; a null language counts as
 ``und``; repeated rows count each time; a language without frequent phrases
@@ -37,9 +38,10 @@ from pyspark.sql import functions as F
 
 from behavio.llm.tables import read_table, stored, written
 
-LONGEST = 4
-WORDS = [f"w{i + 1}" for i in range(LONGEST)]
-FILTER_BITS = 1 << 27  # at most, for the filter of frequent words
+WORDS = ["w1", "w2", "w3", "w4"]  # of the longest phrase
+FILTER_BITS = 1 << 27  # at most, for the filter of frequent words or pairs
+SHARD_BYTES = 4 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)  # joins the hashes of two words
 
 # A-Z in lower case, and a full stop for every mark that ends a piece.
 CHARACTERS = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -50,11 +52,17 @@ def tokens(texts: list[bytes]) -> list[bytes]:
     return b".".join(texts).translate(CHARACTERS).replace(b".", b" . ").split()
 
 
-def by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
+    """Languages and texts in them, a few megabytes at a time, so that a shard's arrays stay small."""
     found: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
         found.setdefault(lang, []).append(text.as_py() or b"")
-    return found
+        sizes[lang] += len(found[lang][-1])
+        if sizes[lang] > SHARD_BYTES:
+            yield lang, found.pop(lang)
+            del sizes[lang]
+    yield from found.items()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, group in by_language(batch).items():
+            for lang, group in by_language(batch):
                 counts = Counter(tokens(group))
                 del counts[b"."]
                 yield pa.RecordBatch.from_arrays(
@@ -73,62 +81,76 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase", F.lit(1).alias("words")).agg(F.sum("f").alias("f"))
 
 
-def slots(lang: str, words: list[bytes], bits: int) -> np.ndarray:
+def hashes(lang: str, words: list[bytes]) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
-    return np.fromiter((xxhash.xxh64_intdigest(word, seed) % bits for word in words), np.int64, len(words))
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
 
-def word_filter(frequent: DataFrame) -> np.ndarray:
-    """Bits that are set for every frequent word, and for few others while there are few."""
+def phrase_filter(frequent: DataFrame) -> np.ndarray:
+    """Bits that are set for every frequent word or pair, and for few others while there are few."""
     size = 1 << 10
     while size < min(16 * frequent.count(), FILTER_BITS):
         size *= 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(1).cast(pa.binary()).to_pylist()
-            places = [slots(lang, [word], size)[0] for lang, word in zip(batch.column(0).to_pylist(), words, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64())], ["slot"])
-
-    byte, bit = F.shiftright("slot", 3), F.expr("shiftleft(1, cast(slot & 7 as int))")
-    found = frequent.select("lang", "phrase").mapInArrow(run, "slot long").groupBy(byte.alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+            slots = []
+            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                first, *second = hashes(lang, phrase.as_py().split(b" "))
+                slots.append(int(first * MIX + second[0] if second else first) % size)
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], ["slot"])
+
+    slots = frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(run, "slot long")
+    bit = F.expr("shiftleft(1, cast(slot & 7 as int))")
+    found = slots.groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(size // 8, np.uint8)
     table[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return table
 
 
-def shard_paths(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Sorted paths of two to four frequent words in each shard's texts, and their counts."""
+def shard_paths(texts: DataFrame, frequent: np.ndarray, known: int) -> DataFrame:
+    """Sorted paths of each shard's texts and their counts.
+
+    With ``known`` 1, paths are pairs of frequent words; with 2, they have three
+    or four words, all pairs of which are frequent.
+    """
     table = texts.sparkSession.sparkContext.broadcast(frequent)
+    columns = WORDS[: 2 * known]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, group in by_language(batch).items():
-                text = tokens(group)
-                words = sorted(set(text) - {b"."})
-                slot = slots(lang, words, 8 * len(table.value))
-                words = [words[i] for i in np.flatnonzero(table.value[slot >> 3] >> (slot & 7) & 1)]
-                codes = {word: i for i, word in enumerate(words, 1)}  # in the order of the words; 0 ends a path
-                path = np.zeros((LONGEST, len(text)), np.int64)
-                path[0] = np.fromiter((codes.get(word, 0) for word in text), np.int64, len(text))
-                for i in range(1, LONGEST):
-                    path[i, :-i] = np.where(path[i - 1, :-i] > 0, path[0, i:], 0)
-                path = path[:, path[1] > 0]
-                # Two words make one number, so that two sort keys are enough for four words.
-                pairs = path[0::2] * (len(words) + 1) + path[1::2]
+            for lang, group in by_language(batch):
+                text = [*tokens(group), *[b"."] * len(columns)]
+                words = [b".", *sorted(set(text) - {b"."})]
+                codes = {word: i for i, word in enumerate(words)}  # in the order of the words; 0 ends a path
+                code = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
+                good, mixed = code > 0, hashes(lang, words)[code]
+                if known == 2:
+                    good[:-1] &= good[1:]
+                    good[-1:] = False
+                    mixed[:-1] = mixed[:-1] * MIX + mixed[1:]
+                slot = mixed % np.uint64(8 * len(table.value))
+                good &= (table.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                path = np.zeros((len(columns), len(text)), np.int64)
+                path[:known] = [np.where(good, np.roll(code, -i), 0) for i in range(known)]
+                for i in range(known, len(columns)):  # one word on, if what it ends with is frequent too
+                    path[i, : len(text) - i] = np.where((path[i - 1] > 0)[: len(text) - i] & good[i - known + 1: len(text) - known + 1], code[i:], 0)
+                path = path[:, path[known] > 0]
+                # Two words make one number, so that at most two sort keys are needed.
+                pairs = path[0::2] * len(words) + path[1::2]
                 order = np.lexsort(pairs[::-1])
                 pairs = pairs[:, order]
                 first = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(0)][: len(order)])
-                names = pa.array([None, *words], pa.binary()).cast(pa.string())
+                names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(lang, len(first)), *(names.take(pa.array(column[order[first]])) for column in path),
-                     pa.array(np.diff(first, append=len(order)))], ["lang", *WORDS, "n"])
+                     pa.array(np.diff(first, append=len(order)))], ["lang", *columns, "n"])
 
-    return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in columns)}, n long")
 
 
 def united(paths: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, words`` and ``f`` of every phrase of two to four words with at least ``least`` places."""
+    """``lang, phrase, words`` and ``f`` of every phrase of three or four words with at least ``least`` places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +162,7 @@ def united(paths: DataFrame, least: int) -> DataFrame:
             for length, column in enumerate(["lang", *WORDS]):
                 codes = pc.fill_null(batch[column].dictionary_encode().indices, -1).to_numpy()
                 new[1:] |= codes[1:] != codes[:-1]
-                if length < 2:
+                if length < 3:
                     continue
                 states = np.flatnonzero(new)
                 sums = np.add.reduceat(weights, states)
@@ -173,8 +195,10 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     words = stored(word_counts(texts))
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.where(F.col("f") >= least)
-    with written(shard_paths(texts, word_filter(frequent))) as paths:
-        phrases = stored(united(paths, least))
+    pairs = shard_paths(texts, phrase_filter(frequent), 1).groupBy("lang", "w1", "w2").agg(F.sum("n").alias("f"))
+    pairs = stored(pairs.where(F.col("f") >= least).select("lang", F.concat_ws(" ", "w1", "w2").alias("phrase"), F.lit(2).alias("words"), "f"))
+    with written(shard_paths(texts, phrase_filter(pairs), 2)) as paths:
+        phrases = stored(pairs.unionByName(united(paths, least)))
     parts = frequent.unionByName(phrases)
 
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1))

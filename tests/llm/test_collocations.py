@@ -37,7 +37,7 @@ def test_phrases_equal_plain_counting(spark, batch):
     ends = [" "] * 12 + [". ", "\t", "\n", "\r\n", "  ", "!", "\x0b"]
     texts = ["".join((w % rng.randint(0, 99) if "%" in w else w) + rng.choice(ends)
                      for w in rng.choices(words, [9, 9, 5, 4, 4, 1, 2, 1, 1, 3, 2, 1, 9], k=rng.randint(0, 120))) for _ in range(150)]
-    rows = [(rng.choice(["en", "en", "en", None, "und", "fr"]), t) for t in texts] + [("en", None), (None, ""), ("de", " . "), ("en", "new york city " * 3000)]
+    rows = [(rng.choice(["en", "en", "en", None, "und", "fr"]), t) for t in texts] + [("en", None), (None, ""), ("de", " . "), ("it", "a b"), ("es", "a"), ("en", "new york city " * 3000)]
     docs = spark.createDataFrame([(i, *row, "x") for i, row in enumerate(rows)], "doc_id long, lang string, text string, phrase string")
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)  # small: many phrases cross the ends of batches
