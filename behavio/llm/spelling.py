@@ -32,13 +32,12 @@ from pyspark.sql import functions as F
 from behavio.llm.tables import sorted_groups, stored, tiled
 
 RUN_OF_LETTERS = re.compile("[a-zÀ-ÿ]+")
-LOWER = {c: c + 32 for c in range(65, 91)}
 
 # Letters of each level of the trie; the last level has all others.
 GROUPS = ["e", "n", "i", "a", "r", "t", "s", "o", "u", "l", "d", "c", "m", "p", "g", "h", "é", "èê", "àâç", "äöüß", "bvw", "fjkq"]
 LEVELS = len(GROUPS) + 1
 CUT = range(2, 8)  # levels above the subtrees: at least and at most
-SUBTREE = 50_000  # words of a subtree, beyond which the trie is cut one level deeper
+SUBTREE = 25_000  # words of a subtree, beyond which the trie is cut one level deeper
 TILE = 500_000  # words and visitors compared in one task
 BLOCK = 1 << 20  # pairs that are looked at together
 WIDTH = 48  # longer words are compared one pair at a time
@@ -51,11 +50,11 @@ def word_counts(docs: DataFrame, least_length: int) -> DataFrame:
         for batch in batches:
             found: Counter[str] = Counter()
             for text in batch.column(0):
-                found.update(RUN_OF_LETTERS.findall((text.as_py() or "").translate(LOWER)))
+                found.update(RUN_OF_LETTERS.findall((text.as_py() or b"").lower().decode()))  # of bytes: A-Z only
             kept = {word: n for word, n in found.items() if len(word) >= least_length}
             yield pa.RecordBatch.from_arrays([pa.array(list(kept), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def letter_counts(words: list[bytes]) -> np.ndarray:
@@ -65,7 +64,7 @@ def letter_counts(words: list[bytes]) -> np.ndarray:
         level[list(letters.encode("latin-1"))] = i
     rows = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
     cells = rows * LEVELS + level[np.frombuffer(b"".join(words), np.uint8)]
-    return np.minimum(np.bincount(cells, minlength=len(words) * LEVELS).reshape(-1, LEVELS), 2**15)
+    return np.minimum(np.bincount(cells, minlength=len(words) * LEVELS).reshape(-1, LEVELS), 255).astype(np.uint8)
 
 
 def expanded(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -87,7 +86,7 @@ def candidates(counts: np.ndarray, home: np.ndarray) -> Iterator[tuple[np.ndarra
     new[1:] = np.logical_or.accumulate(counts[1:] != counts[:-1], axis=1)
     starts = [np.array([0]), *map(np.flatnonzero, new.T)]
     # Nodes of a level, each by its parent and its count; the keys are in sorted order.
-    keys = [np.searchsorted(above, below, "right") - 1 << 16 | counts[below, i] + 1
+    keys = [np.searchsorted(above, below, "right") - 1 << 16 | counts[below, i].astype(np.int64) + 1
             for i, (above, below) in enumerate(zip(starts, starts[1:], strict=False))]
     lived_in = [np.logical_or.reduceat(home, nodes) for nodes in starts[1:]]
     ends = np.append(starts[-1], len(counts))
@@ -104,13 +103,14 @@ def candidates(counts: np.ndarray, home: np.ndarray) -> Iterator[tuple[np.ndarra
         first = np.searchsorted(keys[level], a << 16)
         for at, number in expanded(np.searchsorted(keys[level], a + 1 << 16) - first):
             child = first[at] + number
+            below = []
             for change, cost in ((0, 0), (1, 1), (-1, 2)):
                 wanted = (b[at] << 16 | keys[level][child] & 0xFFFF) + change
                 other = np.minimum(np.searchsorted(keys[level], wanted), len(keys[level]) - 1)
                 met = (spent[at] & cost == 0) & (keys[level][other] == wanted) & (child <= other)
                 met &= lived_in[level][child] | lived_in[level][other]
-                if met.any():
-                    search.append((level + 1, child[met], other[met], spent[at[met]] | cost))
+                below.append((child[met], other[met], spent[at[met]] | cost))
+            search.append((level + 1, *map(np.concatenate, zip(*below, strict=True))))
 
 
 def one_edit(a: bytes, b: bytes) -> bool:
@@ -119,66 +119,71 @@ def one_edit(a: bytes, b: bytes) -> bool:
     return a[at + (len(a) >= len(b)):] == b[at + (len(b) >= len(a)):]
 
 
-def verified(words: list[bytes], letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which pairs are one edit apart; ``letters`` holds the words' first letters, padded with zeros."""
-    lengths = np.count_nonzero(letters, axis=1)
+def verified(words: list[bytes], lengths: np.ndarray, ends: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs are one edit apart; ``ends`` holds the words from both ends, padded with zeros."""
     longest = np.maximum(lengths[a], lengths[b])
     near = np.zeros(len(a), bool)
-    for at in np.array_split(np.flatnonzero(longest <= WIDTH), len(a) // 50_000 + 1):
-        x, y, column = letters[a[at]], letters[b[at]], np.arange(WIDTH)
-        backwards = [np.take_along_axis(side, (lengths[rows[at], None] - 1 - column) % (WIDTH + 1), 1) for side, rows in ((x, a), (y, b))]
-        equal = (x != y).argmax(1) + (backwards[0] != backwards[1]).argmax(1)  # letters at both ends
-        near[at] = equal >= longest[at] - 1
+    for above, width in ((0, 12), (12, WIDTH)):
+        for at in np.array_split(np.flatnonzero((longest > above) & (longest <= width)), len(a) // 50_000 + 1):
+            same = sum((side[a[at], :width] != side[b[at], :width]).argmax(1) for side in ends)
+            near[at] = same >= longest[at] - 1
     for at in np.flatnonzero(longest > WIDTH):
         near[at] = one_edit(words[a[at]], words[b[at]])
     return near
 
 
+def near_in_tile(words: list[str], n: np.ndarray, home: np.ndarray, block: np.ndarray | None) -> pa.RecordBatch:
+    """Near words of a tile with at least one of each two at ``home``, and in different blocks if there are blocks."""
+    text = [word.encode("latin-1") for word in words]
+    counts = letter_counts(text)
+    order = np.argsort(counts.view(f"S{LEVELS}").ravel())
+    text = [text[i] for i in order]
+    ends = [np.array(part, f"S{WIDTH + 1}").view(np.uint8).reshape(-1, WIDTH + 1) for part in (text, [word[::-1] for word in text])]
+    lengths = np.fromiter(map(len, text), np.int64, len(text))
+    found = [np.zeros((2, 0), np.int64)]
+    for a, b in candidates(counts[order], home[order]):
+        if block is not None:
+            met = block[order[a]] != block[order[b]]
+            a, b = a[met], b[met]
+        near = verified(text, lengths, ends, a, b)
+        found.append(np.stack([a[near], b[near]]))
+    a, b = np.concatenate(found, axis=1)
+    a, b = np.append(a, b), np.append(b, a)
+    place = {i: rank for rank, i in enumerate(sorted(set(b.tolist()), key=text.__getitem__))}
+    by_word = np.lexsort((np.fromiter(map(place.__getitem__, b.tolist()), np.int64, len(b)), -n[order[b]], a))
+    a, first, times = np.unique(a[by_word], return_index=True, return_counts=True)
+    best = order[b[by_word][first]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([words[i] for i in order[a]], pa.string()), pa.array(times), pa.array(n[best]), pa.array([words[i] for i in best], pa.string())],
+        ["word", "n_near", "near_n", "near"])
+
+
 def near_words(words: DataFrame, subtree: int = SUBTREE, tile: int = TILE) -> DataFrame:
     """``word``, ``n_near`` and ``best`` (``n`` negated, ``word``: the most frequent near word) where there are any.
 
     ``words`` holds distinct words and their ``n``.
     """
-    counts = [F.least(F.length("word") - F.length(F.translate("word", letters, "")), F.lit(254)).cast("long")
-              for letters in GROUPS[: CUT[-1]]]
+    counts = [F.least(F.length("word") - F.length(F.translate("word", letters, "")), F.lit(254)).cast("long").alias(f"c{i}")
+              for i, letters in enumerate(GROUPS[: CUT[-1]])]
+    counted = words.select("word", "n", *counts)
     for cut in CUT:
-        home = sum(count * 256 ** (cut - 1 - i) for i, count in enumerate(counts[:cut]))
-        largest = words.groupBy(home.alias("subtree")).count().agg(F.max("count")).first()[0]
+        home = sum(F.col(f"c{i}") * 256 ** (cut - 1 - i) for i in range(cut))
+        largest = counted.groupBy(home.alias("subtree")).count().agg(F.max("count")).first()[0]
         if (largest or 0) <= subtree:
             break
     # One letter more in group i, and one less or not in a later group: the subtrees with larger numbers in reach.
-    steps = [(256 ** (cut - 1 - i) - (256 ** (cut - 1 - j) if j < cut else 0), counts[j] > 0 if j < cut else F.lit(True))
+    steps = [(256 ** (cut - 1 - i) - (256 ** (cut - 1 - j) if j < cut else 0), F.col(f"c{j}") > 0 if j < cut else F.lit(True))
              for i in range(cut) for j in range(i + 1, cut + 1)]
     visits = F.array_compact(F.array(home, *(F.when(able, home + step) for step, able in steps)))
-    rows = words.select("word", "n", F.posexplode(visits).alias("visit", "subtree"))
+    rows = counted.select("word", "n", F.posexplode(visits).alias("visit", "subtree"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["subtree", "first", "second"]):
             home = group["visit"].to_numpy() == 0
-            if not home.any():
-                continue
-            text = [word.encode("latin-1") for word in group["word"].to_pylist()]
-            counts = letter_counts(text)
-            order = np.lexsort(counts.T[::-1])
-            text = [text[i] for i in order]
-            letters = np.array([word[: WIDTH + 1] for word in text], f"S{WIDTH + 1}").view(np.uint8).reshape(-1, WIDTH + 1)
-            n, block = group["n"].to_numpy()[order], group["block"].to_numpy()[order]
-            apart = group["first"][0] != group["second"][0]  # words of one block meet in its own tile
-            found = [np.zeros((2, 0), np.int64)]
-            for a, b in candidates(counts[order], home[order]):
-                if apart:
-                    a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-                near = verified(text, letters, a, b)
-                found.append(np.stack([a[near], b[near]]))
-            a, b = np.concatenate(found, axis=1)
-            a, b = np.append(a, b), np.append(b, a)
-            place = np.empty(len(text), np.int64)
-            place[sorted(range(len(text)), key=text.__getitem__)] = np.arange(len(text))
-            by_word = np.lexsort((place[b], -n[b], a))
-            a, first, times = np.unique(a[by_word], return_index=True, return_counts=True)
-            best = b[by_word][first]
-            names = [pa.array([text[i].decode("latin-1") for i in side], pa.string()) for side in (a, best)]
-            yield pa.RecordBatch.from_arrays([names[0], pa.array(times), pa.array(n[best]), names[1]], ["word", "n_near", "near_n", "near"])
+            if home.any():
+                apart = group["first"][0] != group["second"][0]  # words of one block meet in its own tile
+                text = group["word"].to_pylist()
+                yield near_in_tile(text, group["n"].to_numpy(), home, group["block"].to_numpy() if apart else None)
 
     tiles = tiled(rows, "subtree", "word", tile).select("subtree", "first", "second", "block", "visit", "word", "n")
     found = tiles.mapInArrow(run, "word string, n_near long, near_n long, near string")
