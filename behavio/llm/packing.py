@@ -28,6 +28,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +50,18 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
+@cache
+def patient_tokenizer(ranks: str) -> tokenizers.Tokenizer:
+    """The same tokenizer from the JSON file beside ``ranks``; slower, but no text is too much for it."""
+    return tokenizers.Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json")
+
+
 def token_ids(text: str | None, ranks: str) -> np.ndarray:
     """Ids of a text, then the end mark."""
-    ids = tokenizer(ranks).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = tokenizer(ranks).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # hundreds of thousands of white space characters in a row
+        ids = patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids
     return np.append(ids, END_ID).astype("<u4")
 
 
@@ -125,7 +135,8 @@ def configurations(counts: np.ndarray, size: int, rounds: int = ROUNDS) -> list[
     """Sets of lengths with how many sequences take each; together they hold ``counts[length]`` pieces of every length.
 
     Each round lays out a share of the longer pieces in sequences without an
-    empty place.  What no round could place so is rounded by best fit.
+    empty place.  What no round could place so is rounded by best fit.  If best
+    fit alone needs fewer sequences, its layout is taken.
     """
     left, weights, found = counts.astype(np.int64).copy(), np.ones(size + 1), []
     for step in range(rounds - 1):
@@ -143,7 +154,7 @@ def configurations(counts: np.ndarray, size: int, rounds: int = ROUNDS) -> list[
             break
         behind = np.divide(left, counts, out=np.zeros(size + 1), where=counts > 0)
         weights *= np.exp(behind - behind[left > 0].mean())
-    return found + best_fit(left, size)
+    return min(found + best_fit(left, size), best_fit(counts, size), key=lambda plan: sum(times for _, times in plan))
 
 
 def pack(docs: DataFrame, ranks: str, size: int = 2048) -> DataFrame:

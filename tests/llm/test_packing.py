@@ -34,6 +34,24 @@ def test_ids_equal_those_of_the_vocabulary_file(slow):
         assert packing.token_ids(text, RANKS).tolist() == plain_ids(slow, text), repr(text)
 
 
+def test_very_long_white_space(slow):
+    text = "a" + " " * 1_000_000 + "b\n"
+    assert packing.token_ids(text, RANKS).tolist() == plain_ids(slow, text)
+
+
+def test_never_more_sequences_than_best_fit():
+    draw = np.random.default_rng(8)
+    for _ in range(20):
+        counts = np.append(0, draw.integers(0, 30, 64) * (draw.random(64) < draw.random()))
+        plan = packing.configurations(counts, 64)
+        assert sum(times for _, times in plan) <= sum(times for _, times in packing.best_fit(counts, 64))
+        placed = np.zeros(65, np.int64)
+        for lengths, times in plan:
+            np.add.at(placed, lengths, times)
+            assert sum(lengths) <= 64
+        assert (placed == counts).all()
+
+
 def test_rows_come_back_whole_and_sequences_have_no_gaps(spark, slow):
     draw = random.Random(4)
     texts = [" ".join(draw.choices(["red", "green", "blue", "seven"], k=draw.choice([0, 1, 3, 20, 60, 63, 64, 65, 300]))) for _ in range(300)]
