@@ -13,8 +13,8 @@ large pages are cut into slices, so no task holds an unbounded group.  Of equal
 vectors only the k + 1 smallest ids are kept, as no other can be in a result.
 
 Defined results: vectors that are null or hold a null or non-finite component
-take no part, nor do those with a null id, with components of 2**23 or more, or
-with another length than the most common one; rows that agree in id and vector
+take no part, nor do those with a null id, those so long that their scores
+might not fit in 64 bits, or with another length than the most common one; rows that agree in id and vector
 count once; ties go to the smaller id; a table without queries gives an empty
 result; columns other than id and vector are ignored.
 """
@@ -36,11 +36,11 @@ SLACK = 1e-6  # relative, for the rounding of distances; scores are exact
 FOUND = "query_id long, vec_id long, score long"
 
 
-def rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A list column of whole numbers as a matrix; inner products of its rows are exact in double precision."""
+def rows_of(column: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A list column of whole numbers as a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
 def distances(rows: np.ndarray, pivots: np.ndarray, norm2: float, stored_rows: bool) -> np.ndarray:
@@ -51,16 +51,19 @@ def distances(rows: np.ndarray, pivots: np.ndarray, norm2: float, stored_rows: b
     return np.sqrt(np.maximum(own[:, None] + other - 2 * rows @ pivots.T + (lift[:, None] - extra) ** 2, 0))
 
 
-def visited(pages: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` of each page slice for each query sent there: ``query_id, vec_id, score``."""
+def visited(pages: DataFrame, visits: DataFrame, k: int, kind: type) -> DataFrame:
+    """The best ``k`` of each page slice for each query sent there: ``query_id, vec_id, score``.
+
+    Inner products are exact in numbers of ``kind``.
+    """
 
     def run(page: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []
         if page.num_rows and queries.num_rows:
             page = page.sort_by("distance")
-            entries, away, ids = rows_of(page["vector"]), page["distance"].to_numpy(), page["ids"].to_pylist()
+            entries, away, ids = rows_of(page["vector"], kind), page["distance"].to_numpy(), page["ids"].to_pylist()
             firsts = np.array([own[0] for own in ids])
-            facts = zip(queries["query_id"].to_pylist(), rows_of(queries["vector"]), queries["distance"].to_pylist(), queries["reach"].to_pylist(), strict=True)
+            facts = zip(queries["query_id"].to_pylist(), rows_of(queries["vector"], kind), queries["distance"].to_pylist(), queries["reach"].to_pylist(), strict=True)
             for query_id, query, distance, reach in facts:
                 start, end = np.searchsorted(away, [distance - reach, distance + reach])
                 scores = entries[start:end] @ query
@@ -80,14 +83,17 @@ def visited(pages: DataFrame, visits: DataFrame, k: int) -> DataFrame:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` other rows with the largest inner product of ``floor(scale * x)``."""
     session = vectors.sparkSession
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    small = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < 2**23))
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(small, F.lit(False))).select("vec_id", is_query.alias("is_query"), whole.alias("vector"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    # Null or NaN if a component is, and no less than the squared length of the whole numbers.
+    bound = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (F.abs(x.cast("double")) * scale + 1) ** 2)
+    rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(bound < 2.0**63, F.lit(False))).select("vec_id", is_query.alias("is_query"), whole.alias("vector"), bound.alias("bound"))
     rows = rows.withColumns({"print": F.xxhash64("vector"), "print2": F.xxhash64(F.lit(1), "vector")})
-    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows"), F.max("bound").alias("bound")).orderBy(F.desc("rows"), "length").first()
     if length is None:
         return session.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = rows.where(F.size("vector") == length.length)
+    # Doubles are exact, and faster, up to 2**53; longer vectors are multiplied as whole numbers.
+    kind, stored_as = (np.float64, "array<int>") if length.bound < 2.0**53 else (np.int64, "array<long>")
+    rows = rows.where(F.size("vector") == length.length).withColumn("vector", F.col("vector").cast(stored_as))
 
     in_print = Window.partitionBy("print", "print2").orderBy("vec_id")
     kept = rows.select("vec_id", "vector", "print", "print2").groupBy("print", "print2", "vec_id").agg(F.first("vector").alias("vector"))
@@ -105,7 +111,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
                 page = away.argmin(1)
                 yield pa.RecordBatch.from_arrays([pa.array(page.astype(np.int32)), pa.array(away[np.arange(len(page)), page]), *batch.columns], ["page", "distance", *batch.schema.names])
 
-    pages = stored(once.select("ids", "vector").mapInArrow(placed, "page int, distance double, ids array<long>, vector array<int>"))
+    pages = stored(once.select("ids", "vector").mapInArrow(placed, f"page int, distance double, ids array<long>, vector {stored_as}"))
     radius, slices = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int64)
     for row in pages.groupBy("page").agg(F.max("distance").alias("radius"), F.count("*").alias("rows")).collect():
         radius[row.page], slices[row.page] = row.radius, math.ceil(row.rows / PAGE)
@@ -135,13 +141,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
 
         return run
 
-    kind = "page int, slice int, query_id long, vector array<int>, distance double, reach double"
+    visit = f"page int, slice int, query_id long, vector {stored_as}, distance double, reach double"
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     queries = stored(rows.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(F.first("vector").alias("vector")))
-    near = stored(ranked(visited(pages, queries.withColumn("kth", F.lit(None).cast("double")).mapInArrow(sent(True), kind), k)))
+    near = stored(ranked(visited(pages, queries.withColumn("kth", F.lit(None).cast("double")).mapInArrow(sent(True), visit), k, kind)))
     known = queries.join(near.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("kth")), "query_id", "left")
-    far = visited(pages, known.mapInArrow(sent(False), kind), k)
+    far = visited(pages, known.mapInArrow(sent(False), visit), k, kind)
     return ranked(near.drop("rank").unionByName(far)).select("query_id", "rank", "vec_id", "score")
 
 

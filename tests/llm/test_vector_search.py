@@ -27,6 +27,20 @@ def test_results_are_exact(spark, monkeypatch, page):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_large_components(spark):
+    """Scores of up to 63 bits are exact; what could exceed them takes no part."""
+    rng = np.random.default_rng(5)
+    rows = [(i, v) for i, v in enumerate(rng.standard_normal((150, 3)).tolist())]
+    rows += [(200, [1.0, 1.0, 0.5]), (201, [40000.0, 1.0, 3.0]), (202, [-4e6, 4e6 + 0.37, 5.0]), (210, [4e6, 3e6, 0.1])]
+    df = spark.createDataFrame([*rows, (220, [1e12, 1.0, 1.0])], "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    want = []
+    for q in (i for i in whole if i % 10 == 0):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, vector_search.top_k(df, F.col("vec_id") % 10 == 0).collect())) == sorted(want)
+
+
 def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
     got = vector_search.top_k(df, F.col("vec_id") == 0).collect()
