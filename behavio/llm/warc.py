@@ -12,6 +12,12 @@ Their names are new in every attempt, and the index, which Spark commits with
 a finished task, only names archives that are complete; what a lost executor
 left behind is never read.
 
+Archives from elsewhere can be normalised and read too, whether they are one
+gzip stream or have a member for each record.  Their records have no page id,
+but their own record id; a payload is what follows the HTTP headers, as it was
+sent, or the whole block of a record that holds no HTTP message.  An archive
+that ends within a record stops the job.
+
 Defined results: a null page is an empty payload; repeated rows are records of
 their own, of which one is kept; a null id is written as an empty one and read
 back as null; an empty table gives empty archives and an empty result; columns
@@ -22,6 +28,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,10 +45,11 @@ from behavio.session import run_dir
 
 GZIP = 31  # zlib's window setting for gzip headers
 PER_FILE = 2000
+MOST_TASKS = 10_000  # of a pass over archives; beyond that a task takes several
 CHUNK = 1 << 20
 ENTRY = "page_id long, payload_bytes long, payload_digest string, file string, number int"
 INDEX = "file string, offset long, length long"
-RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
+RECORD = "record_id string, page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def opened(folder: str) -> tuple[fs.FileSystem, str]:
@@ -72,40 +80,59 @@ def record(page_id: str, url: str, payload: bytes, digest: str, refers_to: int |
 
 
 def fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if line)
+    """Header fields by lower-case name; a line that begins with white space goes on with the one before."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines()[1:]
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
 def parsed(data: bytes) -> dict[str, object]:
-    """Id, URL, payload and declared facts of one record."""
+    """Ids, URL, payload and declared facts of one record."""
     head, _, rest = data.partition(b"\r\n\r\n")
     warc = fields(head)
-    http, _, payload = rest[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(n) if (n := warc.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
-    return {"page_id": number("WARC-Record-ID"), "url": warc["WARC-Target-URI"], "payload": payload, "payload_bytes": int(fields(http)["Content-Length"]),
-            "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": warc["WARC-Type"], "refers_to": number("WARC-Refers-To")}
+    http, payload = b"", rest[: int(warc["content-length"])]
+    if warc.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    page = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", warc.get(name, ""))) else None
+    revisit = warc["warc-type"] == "revisit"
+    length = fields(http).get("content-length", "") if revisit else ""  # a revisit keeps no payload, only its length
+    digest = warc.get("warc-payload-digest")
+    return {"record_id": warc.get("warc-record-id", "").strip("<>"), "page_id": page("warc-record-id"), "url": warc.get("warc-target-uri", "").strip("<>"), "payload": payload,
+            "payload_bytes": int(length) if length.isdecimal() else len(payload), "payload_digest": digest and digest.removeprefix("sha1:"),
+            "record_type": warc["warc-type"], "refers_to": page("warc-refers-to")}
+
+
+def inflated(source: pa.NativeFile) -> Iterator[bytes]:
+    """The content of a gzip file of one or more members, in pieces."""
+    inflate = zlib.decompressobj(GZIP)
+    while data := source.read(CHUNK):
+        while data:
+            if inflate.eof:
+                inflate = zlib.decompressobj(GZIP)
+            yield inflate.decompress(data)
+            data = inflate.unused_data
+    if not inflate.eof:
+        raise EOFError("The archive ends within a gzip member.")
 
 
 def records(source: pa.NativeFile) -> Iterator[bytes]:
-    """The records of a WARC file that is one gzip stream, inflated once from its start."""
-    inflate, held = zlib.decompressobj(GZIP), bytearray()
-    need = 0  # bytes of the next record, 0 while its header is incomplete
-    while True:
+    """The records of a compressed WARC file, inflated once from its start."""
+    held, need = bytearray(), 0  # bytes of the next record, 0 while its header is incomplete
+    for data in inflated(source):
+        held += data
         while not need and (end := held.find(b"\r\n\r\n")) >= 0 or need and len(held) >= need:
             if need:
                 yield bytes(held[:need])
                 del held[:need]
                 need = 0
             else:
-                need = end + 4 + int(fields(bytes(held[:end]))["Content-Length"]) + 4
-        data = source.read(CHUNK)
-        if not data:
-            return
-        held += inflate.decompress(data)
+                need = end + 4 + int(fields(bytes(held[:end]))["content-length"]) + 4
+    if held.strip():
+        raise EOFError("The archive ends within a record.")
 
 
 def by_file(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt out by file, with as many tasks as files: their few bytes stand for whole archives."""
-    return rows.repartition(max(1, rows.select("file").distinct().count()), "file")
+    """``rows`` dealt out by file, with as many tasks as files up to a bound: their few bytes stand for whole archives."""
+    return rows.repartition(min(MOST_TASKS, max(1, rows.select("file").distinct().count())), "file")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -150,7 +177,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives record by record; return the index ``file, offset, length``, stored beside them.
 
     ``archives`` has ``file``, ``number`` and ``refers_to`` of each record; a
-    task takes one file and the few facts about its records.
+    task takes one file and the few facts about its records.  For archives from
+    elsewhere, one row with the name of each file and nulls is enough.
     """
 
     def run(key: tuple[str], facts: pd.DataFrame) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 
+import pytest
 from pyarrow import fs
 
 from behavio.llm import warc
@@ -42,6 +43,33 @@ def test_round_trip(spark, monkeypatch):
     assert gzip.GzipFile(fileobj=io.BytesIO(member)).read().startswith(b"WARC/1.1\r\n")
 
 
+def foreign(kind, number, block, content="application/http; msgtype=response"):
+    """A made-up record as other crawlers write it."""
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nWARC-Target-URI:http://{number}/\r\nX-Note: one\r\n two\r\nContent-Type: {content}\r\n"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("chunk", [7, 1 << 20])
+def test_archives_from_elsewhere(spark, monkeypatch, chunk):
+    monkeypatch.setattr(warc, "CHUNK", chunk)
+    found = [foreign("warcinfo", 0, b"software: x\r\n", "application/warc-fields"), foreign("request", 1, b"GET / HTTP/1.1\r\n\r\n", "application/http; msgtype=request"),
+             foreign("response", 2, b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\n<p>two</p>"), foreign("resource", 3, b"", "text/plain"), foreign("response", 4, b"HTTP/1.1 200 OK\r\n\r\n")]
+    folder = run_dir(spark, "test")
+    system, path = warc.opened(folder)
+    system.create_dir(path)
+    members = b"".join(map(gzip.compress, found))
+    for name, data in {"members": members, "stream": gzip.compress(b"".join(found)), "cut": members[:-9], "short": gzip.compress(b"".join(found)[:-30])}.items():
+        with system.open_output_stream(f"{path}/{name}", compression=None) as out:
+            out.write(data)
+    for name in ("cut", "short"):
+        with system.open_input_stream(f"{path}/{name}", compression=None) as source, pytest.raises(EOFError):
+            list(warc.records(source))
+    files = spark.createDataFrame([("members", None, None), ("stream", None, None)], "file string, number int, refers_to long")
+    got = sorted((r.record_id, r.url, r.record_type, bytes(r.payload), r.payload_bytes, r.page_id) for r in warc.read_records(warc.normalise(files, folder), folder).collect())
+    payloads = [("warcinfo", b"software: x\r\n"), ("request", b""), ("response", b"<p>two</p>"), ("resource", b""), ("response", b"")]
+    assert got == sorted(2 * [(f"urn:uuid:{i}", f"http://{i}/", kind, payload, len(payload), None) for i, (kind, payload) in enumerate(payloads)])
+
+
 def test_short_payloads_can_stay_responses(spark):
     entries = spark.createDataFrame([(1, 3, "A", "f", 0), (2, 3, "A", "f", 1), (3, 9, "B", "f", 2), (4, 9, "B", "g", 0)], warc.ENTRY)
     got = {(r.file, r.number): r.refers_to for r in warc.revisits(entries, least=5).collect()}
