@@ -18,7 +18,7 @@ its shingles have a Jaccard similarity of at least 0.8.
 Defined results: the document with the smallest id keeps a passage, all later
 ones are reported, with the first document found to have the whole span;
 repeats within one document are not; null and short texts have no passages;
-rows that share an id are one document; rows without an id are left out; an
+rows that share an id are one document, and each of its texts is searched; rows without an id are left out; an
 empty table gives an empty result; other columns are ignored.
 """
 
@@ -42,7 +42,7 @@ ORDERS, AGREE = 4, 2
 GROUP = 1000  # documents of one name that are sorted together
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SPREAD = np.random.default_rng(17).integers(1 << 62, size=(2, 8)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-SPAN = "doc_id long, first_doc_id long, start_word int, end_word int"
+SPAN = "doc_id long, first_doc_id long, start_word int, end_word int, text_print long"
 
 
 def scattered(values: np.ndarray) -> np.ndarray:
@@ -99,6 +99,21 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
     return texts.mapInArrow(run, "print long, doc_id long")
 
 
+def stretch_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every stretch of ``length`` values, made of those of its halves."""
+    if length == 1:
+        return values
+    half = stretch_hashes(values, length // 2)
+    count = max(0, len(values) - length + 1)
+    found = scattered(half[:count] * SPREAD[0, 5] + half[length // 2:][:count])
+    return scattered(found * SPREAD[0, 6] + values[length - 1:]) if length % 2 else found
+
+
+def text_print(text: bytes) -> int:
+    """Tells the texts of rows that share an id apart."""
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
 def close_names(values: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
     """Names of all stretches of ``least`` places in ``shared`` windows: odd by two smallest shingles, even by all shingles."""
     names, spans = named_windows(values, least)
@@ -107,9 +122,7 @@ def close_names(values: np.ndarray, shared: np.ndarray, least: int) -> np.ndarra
     for name, (start, place, end) in zip(names[known].tolist(), spans[known].tolist(), strict=True):
         smallest[name & 3, max(start, place - least + 1):min(place, end - least) + 1] = name & (1 << 64) - 1
     places = np.flatnonzero(smallest.all(0))
-    whole = np.zeros(len(places), np.uint64)
-    for i in range(least if len(places) else 0):
-        whole = scattered(whole + values[places + i])
+    whole = stretch_hashes(values, least)[places] if len(places) else np.zeros(0, np.uint64)
     found = [whole & ~np.uint64(1)]
     for one, other in combinations(smallest, 2):
         new = (one != 0) & (other != 0)
@@ -158,6 +171,9 @@ def shared_spans(own: np.ndarray, first: np.ndarray, least: int) -> Iterator[tup
     Runs of equal shingles grow, the longest first, by the runs beside them as
     long as both texts have them at about the same distance.
     """
+    if len(own) >= least and np.array_equal(own, first):
+        yield 0, len(own) + SHINGLE - 1
+        return
     order = np.argsort(first, kind="stable")
     low, high = (np.searchsorted(first[order], own, side) for side in ("left", "right"))
     runs = np.flatnonzero(np.diff(np.concatenate([[False], high > low, [False]]))).reshape(-1, 2).tolist()
@@ -202,7 +218,7 @@ def first_holders(spans: DataFrame) -> DataFrame:
     """``spans`` without those that lie in a span of the same document that an earlier one has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in sorted_groups(batches, ["doc_id"]):
+        for own in sorted_groups(batches, ["doc_id", "text_print"]):
             starts, ends = own["start_word"].to_numpy(), own["end_word"].to_numpy()
             kept: list[int] = []
             for i in range(len(starts)):
@@ -210,11 +226,14 @@ def first_holders(spans: DataFrame) -> DataFrame:
                     kept.append(i)
             yield from own.take(pa.array(kept)).to_batches()
 
-    return spans.repartition("doc_id").sortWithinPartitions("doc_id", "first_doc_id", "start_word", F.desc("end_word")).mapInArrow(run, SPAN)
+    return spans.repartition("doc_id").sortWithinPartitions("doc_id", "text_print", "first_doc_id", "start_word", F.desc("end_word")).mapInArrow(run, SPAN)
 
 
 def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id, first_doc_id, start_word, end_word`` of each passage of at least ``words`` words that an earlier document has."""
+    """``doc_id, first_doc_id, start_word, end_word`` of each passage of at least ``words`` words that an earlier document has.
+
+    ``text_print`` tells which text the words are counted in if rows share an id.
+    """
     least = words - SHINGLE + 1
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     with written(windows(texts, least)) as found:
@@ -226,31 +245,45 @@ def repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpress = zstandard.ZstdDecompressor()
-        for pair in sorted_groups(batches, ["doc_id", "first_doc_id"]):
-            doc_id, first_id = pair["doc_id"][0].as_py(), pair["first_doc_id"][0].as_py()
-            texts = [(row["id"], shingles(unpress.decompress(row["text"]))) for row in pair.select(["id", "text"]).to_pylist()]
-            firsts = [values for i, values in texts if i == first_id and len(values) >= least]
-            found = {span for first in firsts for i, own in texts if i == doc_id for span in shared_spans(own, first, least)}
-            if found:
-                columns = zip(*((doc_id, first_id, *span) for span in found), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_doc_id", "start_word", "end_word"])
-
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    sides = pairs.select("*", F.explode(F.array("doc_id", "first_doc_id")).alias("id")).join(packed(texts), "id")
-    return first_holders(sides.repartition("doc_id", "first_doc_id").sortWithinPartitions("doc_id", "first_doc_id").mapInArrow(compared, SPAN))
+        at, owns = None, {}
+        for batch in batches:
+            found = []
+            for doc_id, part, text_id, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "part", "id", "text")), strict=True):
+                text = unpress.decompress(text)
+                if at != (doc_id, part):
+                    at, owns = (doc_id, part), {}
+                if text_id == doc_id:
+                    owns[text_print(text)] = shingles(text)
+                    continue
+                first = shingles(text)
+                found += [(doc_id, text_id, *span, name) for name, own in owns.items() for span in (shared_spans(own, first, least) if len(first) >= least else ())]
+            columns = zip(*found, strict=True) if found else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "first_doc_id", "start_word", "end_word", "text_print"])
+
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    # A document's text comes first, as the largest id, then those of its partners; very many partners are dealt out to several parts.
+    parts = pairs.groupBy("doc_id").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    firsts = pairs.join(parts, "doc_id").select("doc_id", F.pmod(F.xxhash64("first_doc_id"), "parts").alias("part"), F.col("first_doc_id").alias("id"))
+    owns = parts.select("doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("doc_id").alias("id"))
+    sides = firsts.union(owns).join(packed(texts), "id")
+    return first_holders(sides.repartition("doc_id", "part").sortWithinPartitions("doc_id", "part", F.desc("id")).mapInArrow(compared, SPAN))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the reported passages cut out of their texts, white space around them kept."""
-    columns = docs.columns
+    columns, cuts = docs.columns, "spans"
+    while cuts in map(str.lower, columns):
+        cuts += "_"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column(cuts).to_pylist(), strict=True):
                 text = text.as_py()
+                data = (text or "").encode() if spans else b""
+                own = text_print(data)
+                spans = [span for span in spans or () if span["text_print"] == own]
                 if spans:
-                    data = text.encode()
                     bounds = np.array([m.span() for m in WORD.finditer(data)])
                     kept, at = [], 0
                     for span in sorted(spans, key=lambda s: s["start_word"]):
@@ -261,8 +294,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 texts.append(text)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(columns)
 
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select(*columns, "spans").mapInArrow(run, docs.schema)
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word", "text_print")).alias(cuts))
+    return docs.join(spans, "doc_id", "left").select(*columns, cuts).mapInArrow(run, docs.schema)
 
 
 def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_passages_are_found_and_cut(spark):
     rows = [(i, "\n ".join(words), i) for i, words in texts.items()] + [(200, None, 0), (201, "", 0), (None, "\n ".join(whole), 0), (4, "\n ".join(texts[4]), 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
     found = passages.repeated_passages(docs)
-    got = sorted(map(tuple, found.collect()))
+    got = sorted(map(tuple, found.drop("text_print").collect()))
     want = [(2, 1, 0, 60), (3, 1, 40, 100), (6, 5, 20, 220), (11, 10, 60, 3060)] + [(i, 100, 0, 400) for i in range(101, 160)]
     assert got == sorted(want)
 
@@ -44,6 +44,26 @@ def test_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id(spark):
+    draw = random.Random(6)
+    fresh = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    shared = fresh(70)
+    texts = [(1, shared + fresh(9)), (2, fresh(200) + shared), (2, fresh(20)), (2, shared + fresh(150)), (2, None)]
+    docs = spark.createDataFrame([(i, words and " ".join(words), i, i) for i, words in texts], "doc_id long, text string, spans int, Spans_ int")
+    cut = passages.without_passages(docs, passages.repeated_passages(docs))
+    assert cut.columns == docs.columns
+    want = [(1, texts[0][1]), (2, texts[1][1][:200]), (2, texts[2][1]), (2, texts[3][1][70:]), (2, [])]
+    assert sorted((r.doc_id, (r.text or "").split()) for r in cut.collect()) == sorted(want)
+
+
+def test_stretches_are_named_by_all_their_shingles():
+    values = np.random.default_rng(2).integers(3, size=400).astype(np.uint64)
+    for length in (1, 5, 8, 46):
+        names = passages.stretch_hashes(values, length).tolist()
+        plain = [tuple(values[i:i + length].tolist()) for i in range(len(values) - length + 1)]
+        assert len(names) == len(plain) and len(set(names)) == len(set(plain)) == len(set(zip(names, plain, strict=True)))
+
+
 def test_common_lines_do_not_hide_a_passage(spark):
     """Made-up texts: each passage is full of lines that earlier documents have too."""
     draw = random.Random(3)
@@ -58,7 +78,7 @@ def test_common_lines_do_not_hide_a_passage(spark):
         texts[100 * i + 30] = fresh(50) + passage + fresh(10)
         want.add((100 * i + 30, 100 * i + 20, 50, 110))
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
-    assert set(map(tuple, passages.repeated_passages(docs).collect())) == want
+    assert set(map(tuple, passages.repeated_passages(docs).drop("text_print").collect())) == want
 
 
 def test_passages_side_by_side_that_stand_apart_in_the_first_text():
