@@ -14,9 +14,10 @@ places where its words stand.
 * Phrases are composed with the counts of their parts in a join.
 
 A phrase is never more frequent than its parts.  So words are counted first,
-then pairs of frequent words, and then paths of three and four words in which
-all pairs are frequent.  A filter of bounded size tells what is frequent; what
-passes it wrongly costs time but changes nothing.
+then the hashes of pairs of frequent words, and then paths of two to four words
+in which all pairs are frequent.  A filter of bounded size tells what is
+frequent; what passes it wrongly, or shares a hash, costs time but changes
+nothing, as paths are counted by their words.
 
 Defined results: a null or blank text has no words; a null language counts as
 ``und``; repeated rows count each time; a language without frequent phrases
@@ -41,6 +42,7 @@ from behavio.llm.tables import read_table, stored, written
 WORDS = ["w1", "w2", "w3", "w4"]  # of the longest phrase
 FILTER_BITS = 1 << 27  # at most, for the filter of frequent words or pairs
 SHARD_BYTES = 4 << 20
+SLOTS = np.uint64(1 << 40)  # of the hashes by which pairs are counted
 MIX = np.uint64(0x9E3779B97F4A7C15)  # joins the hashes of two words
 
 # A-Z in lower case, and a full stop for every mark that ends a piece.
@@ -86,57 +88,76 @@ def hashes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
 
-def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """Bits that are set for every frequent word or pair, and for few others while there are few."""
-    size = 1 << 10
-    while size < min(16 * frequent.count(), FILTER_BITS):
-        size *= 2
+def places(lang: str, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The sorted words of all texts, and the number and hash of the word at each place; number 0 ends a piece."""
+    text = [*tokens(texts), *[b"."] * len(WORDS)]
+    words = [b".", *sorted(set(text) - {b"."})]
+    codes = {word: i for i, word in enumerate(words)}
+    code = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
+    return words, code, hashes(lang, words)[code]
+
+
+def word_slots(frequent: DataFrame) -> DataFrame:
+    """``slot`` of every frequent word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = []
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                first, *second = hashes(lang, phrase.as_py().split(b" "))
-                slots.append(int(first * MIX + second[0] if second else first) % size)
+            slots = [int(hashes(lang, [word.as_py()])[0] % SLOTS) for lang, word in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], ["slot"])
 
-    slots = frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(run, "slot long")
-    bit = F.expr("shiftleft(1, cast(slot & 7 as int))")
-    found = slots.groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    return frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(run, "slot long")
+
+
+def slot_filter(slots: DataFrame) -> np.ndarray:
+    """Bits that are set for every slot given, and for few others while there are few."""
+    size, needed = 1 << 10, min(64 * slots.count(), FILTER_BITS)
+    while size < needed:
+        size *= 2
+    place = F.col("slot") % size
+    bit = F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))
+    found = slots.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(size // 8, np.uint8)
     table[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return table
 
 
-def shard_paths(texts: DataFrame, frequent: np.ndarray, known: int) -> DataFrame:
-    """Sorted paths of each shard's texts and their counts.
+def passes(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    slots = slots % np.uint64(8 * len(table))
+    return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    With ``known`` 1, paths are pairs of frequent words; with 2, they have three
-    or four words, all pairs of which are frequent.
-    """
+
+def pair_slots(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``slot, f``: how many places the pairs of frequent words in each slot have together."""
+    table = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, group in by_language(batch):
+                _, code, mixed = places(lang, group)
+                good = (code > 0) & passes(table.value, mixed)
+                slots = (mixed[:-1] * MIX + mixed[1:])[good[:-1] & good[1:]] % SLOTS
+                found, counts = np.unique(slots.astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], ["slot", "n"])
+
+    return texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("f"))
+
+
+def shard_paths(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Sorted paths of each shard's texts and their counts: two to four words, all pairs of which are frequent."""
     table = texts.sparkSession.sparkContext.broadcast(frequent)
-    columns = WORDS[: 2 * known]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, group in by_language(batch):
-                text = [*tokens(group), *[b"."] * len(columns)]
-                words = [b".", *sorted(set(text) - {b"."})]
-                codes = {word: i for i, word in enumerate(words)}  # in the order of the words; 0 ends a path
-                code = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
-                good, mixed = code > 0, hashes(lang, words)[code]
-                if known == 2:
-                    good[:-1] &= good[1:]
-                    good[-1:] = False
-                    mixed[:-1] = mixed[:-1] * MIX + mixed[1:]
-                slot = mixed % np.uint64(8 * len(table.value))
-                good &= (table.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                path = np.zeros((len(columns), len(text)), np.int64)
-                path[:known] = [np.where(good, np.roll(code, -i), 0) for i in range(known)]
-                for i in range(known, len(columns)):  # one word on, if what it ends with is frequent too
-                    path[i, : len(text) - i] = np.where((path[i - 1] > 0)[: len(text) - i] & good[i - known + 1: len(text) - known + 1], code[i:], 0)
-                path = path[:, path[known] > 0]
-                # Two words make one number, so that at most two sort keys are needed.
+                words, code, mixed = places(lang, group)
+                good = (code[:-1] > 0) & (code[1:] > 0) & passes(table.value, (mixed[:-1] * MIX + mixed[1:]) % SLOTS)
+                starts = np.flatnonzero(good)  # the last places end pieces, so no path leaves the text
+                path = np.zeros((len(WORDS), len(starts)), np.int64)
+                path[0], on = code[starts], np.ones(len(starts), bool)
+                for i in range(1, len(WORDS)):  # one word on, if the pair it ends is frequent too
+                    on &= good[starts + i - 1]
+                    path[i] = np.where(on, code[starts + i], 0)
+                # Two words make one number, so that two sort keys are enough.
                 pairs = path[0::2] * len(words) + path[1::2]
                 order = np.lexsort(pairs[::-1])
                 pairs = pairs[:, order]
@@ -144,13 +165,13 @@ def shard_paths(texts: DataFrame, frequent: np.ndarray, known: int) -> DataFrame
                 names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(lang, len(first)), *(names.take(pa.array(column[order[first]])) for column in path),
-                     pa.array(np.diff(first, append=len(order)))], ["lang", *columns, "n"])
+                     pa.array(np.diff(first, append=len(order)))], ["lang", *WORDS, "n"])
 
-    return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in columns)}, n long")
+    return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 
 
 def united(paths: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, words`` and ``f`` of every phrase of three or four words with at least ``least`` places."""
+    """``lang, phrase, words`` and ``f`` of every phrase of two to four words with at least ``least`` places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +183,7 @@ def united(paths: DataFrame, least: int) -> DataFrame:
             for length, column in enumerate(["lang", *WORDS]):
                 codes = pc.fill_null(batch[column].dictionary_encode().indices, -1).to_numpy()
                 new[1:] |= codes[1:] != codes[:-1]
-                if length < 3:
+                if length < 2:
                     continue
                 states = np.flatnonzero(new)
                 sums = np.add.reduceat(weights, states)
@@ -192,13 +213,13 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     their places or more are left out.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
-    words = stored(word_counts(texts))
+    # Only frequent words are kept by name; a language's rare ones are one row without a phrase.
+    words = stored(word_counts(texts).groupBy("lang", F.when(F.col("f") >= least, F.col("phrase")).alias("phrase"), "words").agg(F.sum("f").alias("f")))
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = words.where(F.col("f") >= least)
-    pairs = shard_paths(texts, phrase_filter(frequent), 1).groupBy("lang", "w1", "w2").agg(F.sum("n").alias("f"))
-    pairs = stored(pairs.where(F.col("f") >= least).select("lang", F.concat_ws(" ", "w1", "w2").alias("phrase"), F.lit(2).alias("words"), "f"))
-    with written(shard_paths(texts, phrase_filter(pairs), 2)) as paths:
-        phrases = stored(pairs.unionByName(united(paths, least)))
+    frequent = words.where("phrase is not null")
+    pairs = stored(pair_slots(texts, slot_filter(word_slots(frequent))).where(F.col("f") >= least).select("slot"))
+    with written(shard_paths(texts, slot_filter(pairs))) as paths:
+        phrases = stored(united(paths, least))
     parts = frequent.unionByName(phrases)
 
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1))
