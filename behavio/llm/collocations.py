@@ -49,9 +49,11 @@ MIX = np.uint64(0x9E3779B97F4A7C15)  # joins the hashes of two words
 CHARACTERS = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def tokens(texts: list[bytes]) -> list[bytes]:
-    """The words of all texts in order, with a full stop between pieces."""
-    return b".".join(texts).translate(CHARACTERS).replace(b".", b" . ").split()
+def numbered_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the number of the word at each place; number 0, a full stop, ends a piece."""
+    text = b".".join([b"", *texts, *[b""] * len(WORDS)]).translate(CHARACTERS).replace(b".", b" . ").strip()
+    found = pc.ascii_split_whitespace(pa.array([text], pa.large_binary()).cast(pa.large_string())).values.dictionary_encode()
+    return found.dictionary, found.indices.to_numpy()
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
@@ -73,28 +75,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, group in by_language(batch):
-                counts = Counter(tokens(group))
-                del counts[b"."]
+                words, code = numbered_words(group)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(counts)), pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())],
+                    [pa.repeat(lang, len(words) - 1), words[1:].cast(pa.string()), pa.array(np.bincount(code)[1:], pa.int64())],
                     ["lang", "phrase", "f"])
 
     counts = texts.mapInArrow(run, "lang string, phrase string, f long")
     return counts.groupBy("lang", "phrase", F.lit(1).alias("words")).agg(F.sum("f").alias("f"))
 
 
-def hashes(lang: str, words: list[bytes]) -> np.ndarray:
+def hashes(lang: str, words: pa.Array) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
-    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
-
-
-def places(lang: str, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The sorted words of all texts, and the number and hash of the word at each place; number 0 ends a piece."""
-    text = [*tokens(texts), *[b"."] * len(WORDS)]
-    words = [b".", *sorted(set(text) - {b"."})]
-    codes = {word: i for i, word in enumerate(words)}
-    code = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
-    return words, code, hashes(lang, words)[code]
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), np.uint64, len(words))
 
 
 def word_slots(frequent: DataFrame) -> DataFrame:
@@ -102,10 +94,10 @@ def word_slots(frequent: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = [int(hashes(lang, [word.as_py()])[0] % SLOTS) for lang, word in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)]
+            slots = [int(hashes(lang, batch.column(1)[i:i + 1])[0] % SLOTS) for i, lang in enumerate(batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], ["slot"])
 
-    return frequent.select("lang", F.col("phrase").cast("binary")).mapInArrow(run, "slot long")
+    return frequent.select("lang", "phrase").mapInArrow(run, "slot long")
 
 
 def slot_filter(slots: DataFrame) -> np.ndarray:
@@ -133,8 +125,11 @@ def pair_slots(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, group in by_language(batch):
-                _, code, mixed = places(lang, group)
-                good = (code > 0) & passes(table.value, mixed)
+                words, code = numbered_words(group)
+                mixed = hashes(lang, words)
+                known = passes(table.value, mixed)
+                known[0] = False
+                good, mixed = known[code], mixed[code]
                 slots = (mixed[:-1] * MIX + mixed[1:])[good[:-1] & good[1:]] % SLOTS
                 found, counts = np.unique(slots.astype(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], ["slot", "n"])
@@ -149,7 +144,10 @@ def shard_paths(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, group in by_language(batch):
-                words, code, mixed = places(lang, group)
+                words, code = numbered_words(group)
+                order = np.r_[0, 1 + pc.array_sort_indices(words[1:]).to_numpy().astype(np.int64)]
+                words, code = words.take(pa.array(order)), np.argsort(order)[code]
+                mixed = hashes(lang, words)[code]
                 good = (code[:-1] > 0) & (code[1:] > 0) & passes(table.value, (mixed[:-1] * MIX + mixed[1:]) % SLOTS)
                 starts = np.flatnonzero(good)  # the last places end pieces, so no path leaves the text
                 path = np.zeros((len(WORDS), len(starts)), np.int64)
@@ -162,7 +160,7 @@ def shard_paths(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 order = np.lexsort(pairs[::-1])
                 pairs = pairs[:, order]
                 first = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(0)][: len(order)])
-                names = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
+                names = pa.concat_arrays([pa.nulls(1, pa.string()), words[1:].cast(pa.string())])
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(lang, len(first)), *(names.take(pa.array(column[order[first]])) for column in path),
                      pa.array(np.diff(first, append=len(order)))], ["lang", *WORDS, "n"])
