@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from behavio.functions import columns as C
 from behavio.operators.encode import quantile_band, quantile_edges
+from behavio.operators.quantiles import exact_quantiles
 from behavio.operators.relate import above_mean_flag, cohort_mean
 from behavio.operators.sequence import first_per_key, spread_gaps
 from behavio.plans.clean import clean_behavior_log
@@ -733,8 +734,7 @@ def video_playback_stats_frame(log: DataFrame) -> DataFrame:
 def column_summary(log: DataFrame) -> DataFrame:
     """Mean, quartiles and maximum of duration, playback and completion.
 
-    Values are counted per distinct value first; the exact quantiles then run
-    over the (small) value-count table with a frequency column.
+    Rows are counted per distinct value first; all figures come from these counts.
     """
     stacked = log.select(
         F.explode(F.array(
@@ -743,14 +743,10 @@ def column_summary(log: DataFrame) -> DataFrame:
             F.struct(F.lit("completion").alias("column_name"), C.completion().alias("v")),
         )).alias("s")
     ).select("s.column_name", "s.v").filter(F.col("v").isNotNull())
-    counted = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("w"))
-    return counted.groupBy("column_name").agg(
-        (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
-        F.percentile("v", 0.25, F.col("w")).alias("q25"),
-        F.percentile("v", 0.5, F.col("w")).alias("q50"),
-        F.percentile("v", 0.75, F.col("w")).alias("q75"),
-        F.max("v").alias("max"),
-    )
+    counted = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    ends = counted.groupBy("column_name").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"), F.max("v").alias("max"))
+    quartiles = exact_quantiles(counted, "column_name", "v", "w", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return ends.join(quartiles, "column_name").select("column_name", "mean", "q25", "q50", "q75", "max")
 
 
 def tag_document_frame(log: DataFrame) -> DataFrame:
