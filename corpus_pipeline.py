@@ -6,8 +6,8 @@ the documents are written as Parquet, so a lost executor costs no earlier
 stage.  Each run writes to a folder of its own and begins with the first stage.
 
 Defined results: repeated rows count once; of near copies the smallest id
-stays; null and empty texts pass through and are packed as an end mark alone;
-an empty table gives no sequences; extra columns change nothing.
+stays; texts that are null or have no letters are in no language and go; an
+empty table gives no sequences; extra columns change nothing.
 """
 
 from __future__ import annotations
