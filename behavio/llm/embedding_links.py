@@ -3,9 +3,10 @@
 Each tree parts the vectors again and again by a random projection, where few
 of them lie and both sides stay large.  Vectors near that place go to both
 sides, so close pairs are seldom parted, and pairs that one tree parts meet in
-another.  A node whose vectors lie too close together is not split.  Within a
-leaf all pairs are compared by cosine in double precision, large leaves in
-tiles.
+another.  A node is split until a leaf's number of vectors is reached, however
+many there are in all, unless its vectors lie too close together.  Within a leaf
+all pairs are compared by cosine, those near the bound or above it in double
+precision, and very large leaves in tiles.
 
 The splits come from a bounded sample; every vector is placed in every tree.
 Equal vectors are compared once and counted as often as they occur.  A leaf
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 from behavio.llm.graph import components
 from behavio.llm.tables import read_table, sorted_groups, stored, tiled
 
-TREES, LEAF, MARGIN, SAMPLE, TILE = 8, 512, 0.15, 20_000, 1024
+TREES, LEAF, MARGIN, SAMPLE, TILE = 8, 4096, 0.15, 50_000, 8192
+CHUNK = 1 << 22  # cosines held at once
 
 
 def usable(vector: Column) -> Column:
@@ -53,7 +55,10 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 class Forest:
     """Random-projection trees: a direction for every level, an overlap interval for every node."""
 
-    def __init__(self, sample: np.ndarray, depth: int, trees: int = TREES, margin: float = MARGIN, seed: int = 11) -> None:
+    def __init__(self, sample: np.ndarray, share: float, trees: int = TREES, margin: float = MARGIN, seed: int = 11) -> None:
+        """Nodes with more than ``share`` of the sample are split."""
+        least = max(8, share * len(sample))
+        depth = min(24, max(0, math.ceil(1.3 * math.log2(max(1, len(sample)) / least))))  # both sides of a split share some vectors
         self.directions = np.random.default_rng(seed).standard_normal((trees, depth, sample.shape[1]))
         self.splits: list[list[np.ndarray]] = []
         for tree in range(trees):
@@ -63,9 +68,9 @@ class Forest:
                 split = np.full((1 << level, 2), np.inf)  # to the right from the first, to the left up to the second
                 order = np.argsort(node, kind="stable")
                 ends = np.searchsorted(node[order], np.arange((1 << level) + 1))
-                for n in np.flatnonzero(np.diff(ends) >= 8).tolist():
+                for n in np.flatnonzero(np.diff(ends) > least).tolist():
                     values = np.sort(across[at[order[ends[n]:ends[n + 1]]]])
-                    places = np.quantile(values, np.linspace(0.2, 0.8, 25))
+                    places = values[np.linspace(0.4 * len(values), 0.6 * len(values), 25).astype(int)]
                     both = np.searchsorted(values, places + margin) - np.searchsorted(values, places - margin)
                     if 2 * both.min() < len(values):
                         split[n] = places[both.argmin()] + np.array([-margin, margin])
@@ -85,17 +90,17 @@ class Forest:
             at, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
             for level, split in enumerate(splits):
                 at, node = self.descend(at, node, rows @ self.directions[tree, level], split)
-            found.append((at, node + (tree << 40)))
+            found.append((at, (node + (tree << 24)).astype(np.int32)))
         return np.concatenate([at for at, _ in found]), np.concatenate([node for _, node in found])
 
 
-def first_meetings(leaves: list[np.ndarray], leaf: int) -> np.ndarray:
-    """For all pairs of rows, whether ``leaf`` is the first of their leaves that they share."""
+def earlier_leaves(leaves: list[np.ndarray], leaf: int) -> np.ndarray:
+    """A row of zeros and ones for each vector: which of all leaves before ``leaf`` it is in."""
     earlier = [own[own < leaf] for own in leaves]
     names, codes = np.unique(np.concatenate(earlier), return_inverse=True)
     inside = np.zeros((len(leaves), len(names)), np.float32)
     inside[np.repeat(np.arange(len(leaves)), [len(own) for own in earlier]), codes] = 1
-    return inside @ inside.T == 0
+    return inside
 
 
 def leaf_links(placed: DataFrame, least: float) -> DataFrame:
@@ -104,20 +109,30 @@ def leaf_links(placed: DataFrame, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["leaf", "first", "second"]):
             node, weight, block = (group[name].to_numpy() for name in ("node", "weight", "block"))
+            apart = group["first"][0] != group["second"][0]  # pairs within a block are compared in its own tile
             rows = matrix(group["vector"])
-            near = (rows @ rows.T >= least) & (node[:, None] != node)
-            if group["first"][0] != group["second"][0]:
-                near &= block[:, None] != block
-            linked = np.flatnonzero(near.any(1))
-            if not linked.size:
+            rough = rows.astype(np.float32)
+            step = max(1, CHUNK // len(rows))
+            # Single precision errs by less than this; a vector alone is near itself only.
+            enough = np.concatenate([np.count_nonzero(rough[i:i + step] @ rough.T >= least - 1e-4, axis=1) for i in range(0, len(rows), step)])
+            maybe = np.flatnonzero(enough > 1)
+            if not maybe.size:
                 continue
-            near, node, weight = near[np.ix_(linked, linked)], node[linked], weight[linked]
-            leaves = [np.array(group["leaves"][i].as_py()) for i in linked.tolist()]
-            counted = near & first_meetings(leaves, group["leaf"][0].as_py())
-            root, last = node, None
-            while last is None or (root != last).any():
-                last, root = root, np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(1))
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(counted @ weight), pa.array(root)], ["node", "links", "root"])
+            rows, node, weight, block = rows[maybe], node[maybe], weight[maybe], block[maybe]
+            inside = earlier_leaves([np.array(group["leaves"][i].as_py()) for i in maybe.tolist()], group["leaf"][0].as_py())
+            links, linked, root = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool), node.copy()
+            step = max(1, CHUNK // len(rows))
+            for i in range(0, len(rows), step):
+                near = (rows[i:i + step] @ rows.T >= least) & (node[i:i + step, None] != node)
+                if apart:
+                    near &= block[i:i + step, None] != block
+                linked[i:i + step] = near.any(1)
+                links[i:i + step] = (near & (inside[i:i + step] @ inside.T == 0)) @ weight
+                for k in np.flatnonzero(near.any(1)).tolist():
+                    roots = np.unique(np.append(root[near[k]], root[i + k]))
+                    if len(roots) > 1:
+                        root[np.isin(root, roots)] = roots[0]
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(links[linked]), pa.array(root[linked])], ["node", "links", "root"])
 
     return placed.select("leaf", "first", "second", "block", "node", "weight", "leaves", "vector").mapInArrow(run, "node long, links long, root long")
 
@@ -134,8 +149,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, leaf: int = LEAF, tr
     once = rows.where(F.col("usable") & (F.size("vector") == lengths.length)).groupBy("print", "print2", "vec_id").agg(F.first("vector").alias("vector"))
     nodes = stored(once.groupBy("print", "print2").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector")))
     taken = nodes.orderBy("print", "print2").limit(sample).select("vector").toArrow()
-    depth = max(0, math.ceil(math.log2(max(1, lengths["count"]) / leaf)))
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(matrix(taken["vector"]), min(depth, 24), trees))
+    forest = vectors.sparkSession.sparkContext.broadcast(Forest(matrix(taken["vector"]), leaf / max(1, lengths["count"]), trees))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +162,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, leaf: int = LEAF, tr
                 yield pa.RecordBatch.from_arrays([pa.array(leaves), *taken.columns, own.take(pa.array(at))], ["leaf", *batch.schema.names, "leaves"])
 
     kind = nodes.schema["vector"].dataType.simpleString()
-    placed = nodes.select("node", "weight", "vector").mapInArrow(place, f"leaf long, node long, weight long, vector {kind}, leaves array<long>")
-    found = stored(leaf_links(tiled(placed, "leaf", "node", TILE), least))
+    placed = nodes.select("node", "weight", "vector").mapInArrow(place, f"leaf int, node long, weight long, vector {kind}, leaves array<int>")
+    found = stored(leaf_links(tiled(placed, "leaf", "node", TILE, few=True), least))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     known = nodes.drop("vector").join(links, "node", "left").join(roots, "node", "left")

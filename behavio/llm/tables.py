@@ -26,18 +26,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def tiled(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
+def tiled(rows: DataFrame, key: str, member: str, size: int, few: bool = False) -> DataFrame:
     """Spread groups over tiles of about ``size`` rows, so that no task needs a whole large group.
 
     A group is cut into blocks by the hash of ``member``; the tile (``first``,
     ``second``) holds two blocks, or one if both are equal, and ``block`` tells
     which one a row is from.  Any two rows of a group meet in the tile of their
-    blocks.  Rows alone in their group meet nobody and are left out.
+    blocks.  Rows alone in their group meet nobody and are left out.  With
+    ``few``, the number of groups has a bound that fits every executor, and
+    their sizes are sent there instead of shuffling the rows once more.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / size)
     return (
-        rows.join(counts, key)
+        rows.join(F.broadcast(counts) if few else counts, key)
         .withColumn("block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"first": F.least("block", "met"), "second": F.greatest("block", "met")})

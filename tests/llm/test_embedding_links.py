@@ -48,3 +48,10 @@ def test_large_leaves_are_compared_in_tiles(spark, monkeypatch):
     df = spark.createDataFrame([(i, v, 0, "n", "w") for i, v in rows], KIND)
     assert sorted(str(tuple(r)) for r in embedding_links.near_duplicates(df, leaf=60).collect()) == plain(rows)
     assert embedding_links.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_leaves_stay_small_however_many_vectors_there_are():
+    rows = np.random.default_rng(10).standard_normal((20_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    at, leaves = embedding_links.Forest(rows, 500 / len(rows), trees=2).leaves(rows)
+    assert len(np.unique(at)) == len(rows) and np.unique(leaves, return_counts=True)[1].max() <= 1000
