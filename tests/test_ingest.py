@@ -46,3 +46,13 @@ def test_ingest_validates_types_and_deduplicates(spark):
     # Every input line is either typed (before de-duplication) or quarantined.
     assert typed.count() + 1 + bad.count() == len(rows)
     assert typed.columns == RAW_FIELDS
+
+
+def test_lines_are_dealt_before_repeats_are_looked_for(spark, capsys):
+    # Made-up lines, one of them twice.
+    raw = spark.createDataFrame([line(), line(), line(vid="v2")], RAW_SCHEMA)
+    typed, _ = ingest(raw)
+    typed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted(r.vid for r in typed.collect()) == ["v1", "v2"]

@@ -69,3 +69,19 @@ def test_stream_keeps_late_lines_and_continues_with_new_files(spark, odd_dir, tm
     assert deliver(("d", "1500000000000"), ("d", "1500000000000"), ("b", "9999999999999")) == ["a", "b", "c", "d"]
     stream.ingest_stream(stream.raw_log_stream(spark, source, 1), root)
     assert stream.ingested(spark, root).count() == 4
+
+
+def test_user_statistics_count_categories_without_sorting_events(spark, capsys):
+    typed = ("uid string, classification int, installation_channel int, recommended_type int, video_playback_time double, "
+             "video_duration int, behavior_ms long, upload_ts timestamp, action_hour int, action_minute int, "
+             "show int, click int, like int, comment int, forward int")
+    rows = [("a", 1, 7, 0, 0.0), ("a", 1, 7, 1, 2.0), ("a", 2, 8, 1, 0.0), ("b", 3, 7, 2, 0.0), (None, 4, 7, 2, 5.0), (None, 5, 7, 2, 5.0)]
+    day = datetime.datetime(2026, 10, 1)
+    log = spark.createDataFrame([(*r, 10, 1_793_000_000_000, day, 1, 1, 1, 0, 0, 0, 0) for r in rows], typed)
+    stats = retention.user_stats(retention.prepare(log))
+    stats.explain()
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    names = ["class_count", "class_count_played", "channel_count", "rec_type_count", "rec_type_count_played"]
+    got = {r.uid: tuple(r[n] for n in names) for r in stats.collect()}
+    assert got == {"a": (2, 1, 2, 2, 1), "b": (1, None, 1, 1, None), None: (2, 2, 1, 1, 1)}
