@@ -85,3 +85,14 @@ def test_user_statistics_count_categories_without_sorting_events(spark, capsys):
     names = ["class_count", "class_count_played", "channel_count", "rec_type_count", "rec_type_count_played"]
     got = {r.uid: tuple(r[n] for n in names) for r in stats.collect()}
     assert got == {"a": (2, 1, 2, 2, 1), "b": (1, None, 1, 1, None), None: (2, 2, 1, 1, 1)}
+
+
+def test_user_spine_compares_only_the_columns_it_returns(spark, capsys):
+    log = spark.createDataFrame(
+        [("a", 5, "v", 1, 1, 1, 1, "t"), ("a", 3, "w", 2, 2, 2, 0, "t"), ("a", 3, "v", 3, 1, None, None, "t")],
+        "uid string, behavior_ms long, vid string, gender int, age int, education int, whether_to_keep int, tag string",
+    )
+    users = retention.spine(log)
+    users.explain()
+    assert "tag" not in capsys.readouterr().out.split("Scan")[0]
+    assert [tuple(r) for r in users.collect()] == [("a", 3, 1, None, None)]
