@@ -18,8 +18,9 @@ def view_bursts(log: DataFrame, span: int = SPAN_MS) -> DataFrame:
     beginning of the next.  Both are running sums within a slice, and a slice
     has at most ``span`` different times, however popular a video is.
     """
-    times = log.where("behavior_ms is not null").groupBy("vid", F.col("behavior_ms").alias("at")).agg(F.count(F.lit(1)).alias("events"))
-    times = times.withColumn("slice", F.floor(F.col("at") / span))
+    events = log.where("behavior_ms is not null").select("vid", F.floor(F.col("behavior_ms") / span).alias("slice"), F.col("behavior_ms").alias("at"))
+    # Dealt by slice first, events need not move again to be counted and summed.
+    times = events.repartition("vid", "slice").groupBy("vid", "slice", "at").agg(F.count(F.lit(1)).alias("events"))
     to_slice_end = Window.partitionBy("vid", "slice").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
     # An end is placed where its span stops, before the events of that very time.
     ends = times.select("vid", (F.col("slice") + 1).alias("slice"), (F.col("at") + span).alias("at"), F.lit(0).alias("events"),

@@ -18,3 +18,10 @@ def test_bursts_equal_a_count_of_every_span(spark):
     log = spark.createDataFrame(rows, "vid string, uid string, behavior_ms long")
     assert {tuple(r) for r in bursts.view_bursts(log, 50).collect()} == set(want)
     assert bursts.view_bursts(log.limit(0)).count() == 0
+
+
+def test_events_move_once_before_their_spans_are_counted(spark, capsys):
+    log = spark.createDataFrame([("a", "u", 1), ("a", "v", 60)], "vid string, uid string, behavior_ms long")
+    bursts.view_bursts(log, 50).explain()
+    spans = capsys.readouterr().out.split("Union")[1]
+    assert spans.count("Exchange") == 2  # one for the ends and one for the beginnings of spans
