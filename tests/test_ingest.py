@@ -1,6 +1,8 @@
 """Ingest of made-up raw log lines: validation, typing, repeats, quarantine."""
 
-from behavio.sources.behavior_log import RAW_FIELDS, RAW_SCHEMA, ingest
+from pyspark.sql import functions as F
+
+from behavio.sources.behavior_log import RAW_FIELDS, RAW_SCHEMA, failure_reason, ingest, read_text_log, type_valid
 
 
 def line(**changes):
@@ -56,3 +58,14 @@ def test_lines_are_dealt_before_repeats_are_looked_for(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
     assert sorted(r.vid for r in typed.collect()) == ["v1", "v2"]
+
+
+def test_text_lines_are_split_once(spark, tmp_path, capsys):
+    # Two made-up lines, one of them too short.
+    (tmp_path / "log.txt").write_text("\t".join(line()) + "\nu1\t2\n")
+    lines = read_text_log(spark, str(tmp_path))
+    typed = type_valid(lines.withColumn("reason", F.coalesce("reason", failure_reason())))
+    typed.explain()
+    assert capsys.readouterr().out.count("split(value") == 1
+    assert [r.uid for r in typed.collect()] == ["u1"]
+    assert [r.uid for r in lines.where("reason = 'field_count'").collect()] == ["u1\t2"]
