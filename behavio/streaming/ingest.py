@@ -58,13 +58,6 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------------------
 
 
-def line_key():
-    """Text key of a typed line: every field, missing values marked apart
-    from any text, so two lines share a key only when they are equal."""
-    parts = [F.coalesce(F.col(f).cast("string"), F.lit("\u0000")) for f in RAW_FIELDS]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
-
-
 def ingest_stream(raw: DataFrame, root: str) -> None:
     """Run the streaming ingest of ``raw`` (a streaming DataFrame of the 21
     text fields) into ``root``/typed and ``root``/quarantine.
@@ -77,19 +70,17 @@ def ingest_stream(raw: DataFrame, root: str) -> None:
     typed = (
         validated.filter(F.col("reason").isNull())
         .select(*[typed_field(f) for f in RAW_FIELDS])
-        .withColumn("_key", line_key())
         .withColumn("_day", F.floor(F.col("timestamp_of_behavior") / 86_400_000))
     )
     target = f"{root}/typed"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.dropDuplicates(["_key"])
+        new = batch.repartition("uid").distinct()
         earlier = complete_batches(spark, target, before=batch_id)
         if earlier:
             days = [r["_day"] for r in batch.select("_day").distinct().collect()]
-            known = spark.read.parquet(*earlier).filter(F.col("_day").isin(days)).select("_key")
-            new = new.join(known, "_key", "left_anti")
+            new = new.subtract(spark.read.parquet(*earlier).filter(F.col("_day").isin(days)).select(*new.columns))
         new.write.parquet(f"{target}/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}")
 
     _run(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"),

@@ -1,7 +1,8 @@
 """Streaming jobs end where the batch jobs are, and a rerun adds nothing."""
 
 from behavio.plans import retention
-from behavio.sources.behavior_log import ingest_behavior_log
+from behavio.sources.behavior_log import RAW_FIELDS, ingest_behavior_log
+from behavio.sources.tables import table_path
 from behavio.streaming import ingest as stream
 from conftest import assert_same_rows
 
@@ -15,6 +16,9 @@ def test_stream_ingest_equals_batch_and_survives_rerun(spark, odd_dir):
     assert_same_rows(first, rows(ingest_behavior_log(spark, odd_dir)))
     again = rows(stream.stream_ingest_behavior_log(spark, odd_dir))
     assert_same_rows(again, first)
+    root = stream.stream_root(spark, "ingest", table_path(odd_dir, "behavior_log"))
+    stored = spark.read.parquet(*stream.complete_batches(spark, f"{root}/typed"))
+    assert stored.columns == [*RAW_FIELDS, "_day"]  # and no key as long as the line
 
 
 def test_stream_engagement_totals_equal_batch(spark, tiny_dir):
