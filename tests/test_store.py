@@ -2,6 +2,7 @@
 
 import os
 
+from behavio import session
 from behavio.session import work_dir
 from behavio.sources import store
 
@@ -22,3 +23,19 @@ def test_materialize_builds_once_and_skips_incomplete_attempts(spark):
     store._RESOLVED.clear()  # as a new application would start
     again = store.materialize_paths(spark, "demo", "fp", build, ["t"], root=base)
     assert again == paths and len(calls) == 1
+
+
+def test_tasks_of_a_stored_table_follow_the_rows_of_its_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    spark.range(1_000).write.parquet(f"{tmp_path}/source")
+    name, used = "spark.sql.shuffle.partitions", []
+
+    def build():
+        used.append(spark.conf.get(name))
+        return {"t": spark.read.parquet(f"{tmp_path}/source")}
+
+    before = spark.conf.get(name)
+    store.materialize_paths(spark, "sized", "fp", build, ["t"], root=f"{tmp_path}/store", source=f"{tmp_path}/source")
+    assert used == ["10"] and spark.conf.get(name) == before
+    with session.shuffles_for(spark, 1):
+        assert spark.conf.get(name) == before  # a small table keeps the session's number
