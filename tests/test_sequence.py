@@ -100,3 +100,16 @@ def test_numbered_gives_each_value_its_place(spark):
     assert [r.v for r in got.orderBy("position").collect()] == sorted(v for v in values if v is not None)
     assert sorted(r.position for r in got.collect()) == list(range(180))
     assert numbered(spark.createDataFrame([], "v int"), "v").count() == 0
+
+
+def test_user_gaps_read_only_times_and_playback(spark, tmp_path, capsys):
+    from behavio.plans.retention import gap_table
+
+    # Made-up events, two of them at the same time.
+    rows = [("u", 1000, "v1", 1.0), ("u", 4000, "v2", 0.0), ("u", 4000, "v1", 2.0), ("u", 9000, "v3", None), ("w", 5, "v1", 1.0)]
+    spark.createDataFrame(rows, "uid string, behavior_ms long, vid string, video_playback_time double").write.parquet(f"{tmp_path}/log")
+    gaps = gap_table(spark.read.parquet(f"{tmp_path}/log"))
+    gaps.explain()
+    assert "vid#" not in capsys.readouterr().out
+    got = {r.uid: (r.gap_max, r.gap_mean, r.played_gap_min, r.played_gap_max) for r in gaps.collect()}
+    assert got == {"u": (5.0, 8 / 3, 3.0, 5.0), "w": (None, None, None, None)}
