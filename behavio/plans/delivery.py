@@ -19,7 +19,7 @@ from behavio.plans import models as M
 from behavio.plans.clean import ENCODED, clean_log
 from behavio.plans.retention import LABEL, RATE_ATTRIBUTES, RetentionFeatures
 from behavio.plans.rates import labelled_users, mean_rates, seen_values, value_rates
-from behavio.session import run_dir
+from behavio.session import run_dir, shuffles_for
 
 MODEL = dict(max_iter=60, step=0.1, depth=5, seed=2018)
 VALIDATION_SEED = 2019
@@ -46,10 +46,10 @@ def known_values(typed: DataFrame, dictionary: DataFrame) -> DataFrame:
 def delivery_features(spark: SparkSession, typed: DataFrame, dictionary: DataFrame, folder: str) -> tuple[RetentionFeatures, DataFrame]:
     """The feature tables of a delivery; those that several blocks read are stored in ``folder``."""
     def stored(name: str, build) -> DataFrame:
-        build().write.parquet(f"{folder}/{name}")
+        build().write.parquet(f"{folder}/{name}", compression="zstd")
         return spark.read.parquet(f"{folder}/{name}")
 
-    log = stored("log", lambda: clean_log(known_values(typed, dictionary), dictionary))
+    log = stored("log", lambda: clean_log(known_values(typed, dictionary).repartition("uid"), dictionary))
     return RetentionFeatures(log, stored), stored("seen", lambda: seen_values(log))
 
 
@@ -63,14 +63,19 @@ def save_bundle(spark: SparkSession, typed: DataFrame) -> str:
     """Fit a retention model on the labelled users of a typed log; the folder with all that scoring needs."""
     bundle = run_dir(spark, "retention_bundle")
     complete_dictionary(fit_dictionary(typed, ENCODED)).write.parquet(f"{bundle}/dictionary")
-    dictionary = spark.read.parquet(f"{bundle}/dictionary")
-    features, seen = delivery_features(spark, typed, dictionary, run_dir(spark, "retention_delivery"))
-    labels = labelled_users(features.users)
-    value_rates(seen, labels).write.parquet(f"{bundle}/rates")
-    table = with_rates(features, seen, spark.read.parquet(f"{bundle}/rates")).join(labels, "uid")
+    dictionary, folder = spark.read.parquet(f"{bundle}/dictionary"), run_dir(spark, "retention_delivery")
+    with shuffles_for(spark, typed.count()):
+        features, seen = delivery_features(spark, typed, dictionary, folder)
+        labels = labelled_users(features.users)
+        value_rates(seen, labels).write.parquet(f"{bundle}/rates")
+        table = with_rates(features, seen, spark.read.parquet(f"{bundle}/rates")).join(labels, "uid")
+        # Fitting reads the table several times, and each time would build all features anew.
+        table.write.parquet(f"{folder}/training", compression="zstd")
+    table = spark.read.parquet(f"{folder}/training")
     names = M.feature_columns(table, ["uid", "label"])
-    train = M.with_validation(M.fill_features(table, names), "uid", VALIDATION_SEED)
+    train = M.gathered(M.with_validation(M.fill_features(table, names), "uid", VALIDATION_SEED), "uid")
     M.fit_pipeline(train, names, M.gbt(label="label", **MODEL)).write().save(f"{bundle}/model")
+    train.unpersist()
     return bundle
 
 
@@ -79,7 +84,8 @@ def score_delivery(spark: SparkSession, typed: DataFrame, bundle: str) -> DataFr
     model = PipelineModel.load(f"{bundle}/model")
     unlabelled = typed.withColumn(LABEL, F.lit(None).cast("int"))
     folder = run_dir(spark, "retention_delivery")
-    features, seen = delivery_features(spark, unlabelled, spark.read.parquet(f"{bundle}/dictionary"), folder)
-    table = M.fill_features(with_rates(features, seen, spark.read.parquet(f"{bundle}/rates")), model.stages[0].getInputCols())
-    M.positive_score(model.transform(table)).select("uid", "score").write.parquet(f"{folder}/scores")
+    with shuffles_for(spark, typed.count()):
+        features, seen = delivery_features(spark, unlabelled, spark.read.parquet(f"{bundle}/dictionary"), folder)
+        table = M.fill_features(with_rates(features, seen, spark.read.parquet(f"{bundle}/rates")), model.stages[0].getInputCols())
+        M.positive_score(model.transform(table)).select("uid", "score").write.parquet(f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")

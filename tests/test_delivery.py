@@ -23,3 +23,17 @@ def test_scores_ignore_labels_and_unknown_values(spark, tiny_dir):
     assert len(set(plain.values())) > 1
     # Made-up labels and a made-up channel that no earlier delivery had.
     assert scored(1 - F.col("whether_to_keep"), F.lit("new-channel")) == plain
+
+
+def test_features_are_built_once_for_fitting(spark, tiny_dir, monkeypatch):
+    fitted = []
+
+    def fit(train, names, estimator):
+        fitted.append(train.is_cached)
+        return fit_pipeline(train, names, estimator)
+
+    fit_pipeline = delivery.M.fit_pipeline
+    monkeypatch.setattr(delivery.M, "fit_pipeline", fit)
+    monkeypatch.setitem(delivery.MODEL, "max_iter", 1)
+    delivery.save_bundle(spark, ingest_behavior_log(spark, tiny_dir))
+    assert fitted == [True]
